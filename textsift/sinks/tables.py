@@ -75,7 +75,14 @@ def write_csv(df: DataFrame, path: str, header: bool = False, single_file: bool
     exports known to be small).
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("errorifexists").option("header", header).csv(path)
+    (
+        out.write.mode("errorifexists")
+        .option("header", header)
+        # keep leading and trailing spaces, tabs and carriage returns as they are
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def read_csv(spark, path: str, schema: str, header: bool = False) -> DataFrame:
@@ -84,5 +91,7 @@ def read_csv(spark, path: str, schema: str, header: bool = False) -> DataFrame:
         spark.read.schema(schema)
         .option("header", header)
         .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
