@@ -41,7 +41,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 9)
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -72,9 +72,26 @@ def spark_rows(df):
     return [tuple(r) for r in df.collect()]
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return round(v, 5)
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same(df, sql: str, folder: str):
-    got = normalise(spark_rows(df))
-    want = normalise(duck_rows(sql, folder))
+    """The DataFrame and the SQL give the same multiset of rows (floats to ~1e-9)."""
+    got = sorted((tuple(_norm(x) for x in r) for r in spark_rows(df)), key=lambda r: repr(_coarse(r)))
+    want = sorted((tuple(_norm(x) for x in r) for r in duck_rows(sql, folder)), key=lambda r: repr(_coarse(r)))
     assert len(got) == len(want), (len(got), len(want))
     for a, b in zip(got, want):
-        assert a == b, (a, b)
+        assert _close(a, b), (a, b)
