@@ -77,6 +77,19 @@ def fit_word_vectors(training: DataFrame, config: ClassifierConfig):
     return word2vec_estimator(config).fit(messages)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """At least one partition per core for the optimiser's passes.
+
+    Each optimiser iteration is one pass over the features; a small corpus
+    read from one file would otherwise be a single task per pass. Larger
+    inputs keep their own (larger) partitioning.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def mlp_estimator(input_size: int, n_labels: int, config: ClassifierConfig) -> MultilayerPerceptronClassifier:
     return MultilayerPerceptronClassifier(
         layers=[input_size, *config.hidden_layers, n_labels],
@@ -104,7 +117,7 @@ def fit_classifier(corpus: DataFrame, config: ClassifierConfig = ClassifierConfi
     )
     w2v = fit_word_vectors(training, config)
     featurised = labels.transform(w2v.transform(training)).select("features", "indexedLabel")
-    featurised = featurised.persist(StorageLevel.MEMORY_AND_DISK)
+    featurised = spread(featurised).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         mlp = mlp_estimator(config.vector_size, len(labels.labels), config).fit(featurised)
     finally:

@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textsift.session import checkpoint_root
+
 SUMMARY_SCHEMA = "token STRING, n BIGINT, is_total BOOLEAN"
 
 
@@ -52,6 +54,7 @@ def heavy_hitters(df: DataFrame, tokens_col: str, share: float = 0.01, error: fl
     below the true one. One pass over the data; only the per-task summaries
     (at most ``1/error`` rows each) are shuffled.
     """
+    checkpoint_root(df.sparkSession)
     capacity = int(np.ceil(1.0 / error))
     slack = 1.0 / (capacity + 1)
     summaries = df.select(tokens_col).mapInPandas(_misra_gries(tokens_col, capacity), SUMMARY_SCHEMA)

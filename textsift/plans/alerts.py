@@ -46,7 +46,8 @@ def render_alerts(flagged: DataFrame, run_time: dt.datetime, tokens_col: str = "
 
 def alert_records(log_lines: DataFrame, run_time: dt.datetime) -> DataFrame:
     """Alert records for the lines the rule-based stand-in flag marks."""
-    d = distinct_lines(log_lines).where(stand_in_flag("value"))
+    # copies of a line are identical: filter first, so only flagged lines are shuffled
+    d = distinct_lines(log_lines.where(stand_in_flag("value")))
     return render_alerts(d.withColumn("tokens", tokenize("value")), run_time)
 
 

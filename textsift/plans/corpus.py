@@ -458,3 +458,40 @@ SELECT source_file, count(*) AS lines, count(*) FILTER (WHERE NOT ok) AS malform
 FROM c GROUP BY source_file
 """
 
+
+
+def keyword_lift_by_label(corpus: DataFrame, flagged_label: str = "spam") -> DataFrame:
+    """``token, lines, flagged_lines, flagged_share, lift`` over well-formed lines.
+
+    For every token, the lines holding it at least once, how many of those
+    carry ``flagged_label``, that share, and its ratio to the flagged share of
+    the whole corpus: the words a classifier can learn the label from.
+    """
+    per_line = corpus.select(
+        (F.col("label") == flagged_label).alias("flagged"), F.explode(F.array_distinct("message")).alias("token")
+    )
+    overall = corpus.agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("label") == flagged_label, 1)).alias("f")
+    ).first()
+    base = (overall.f / overall.n) if overall.n else None
+    counts = per_line.groupBy("token").agg(
+        F.count(F.lit(1)).alias("lines"), F.count(F.when(F.col("flagged"), 1)).alias("flagged_lines")
+    )
+    share = F.col("flagged_lines") / F.col("lines")
+    lift = share / F.lit(base) if base else F.lit(None).cast("double")
+    return counts.select("token", "lines", "flagged_lines", share.alias("flagged_share"), lift.alias("lift"))
+
+
+def run_keyword_lift_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    return keyword_lift_by_label(labelled_corpus(_labelled(spark, data_dir)))
+
+
+KEYWORD_LIFT_BY_LABEL_SQL = f"""
+WITH c AS (SELECT label, {sql_tokens('msg')} AS t FROM ({LABELLED_CORPUS_SQL})),
+b AS (SELECT count(*) FILTER (WHERE label = 'spam') / count(*) AS base FROM c),
+e AS (SELECT label, unnest(list_distinct(t)) AS token FROM c),
+k AS (SELECT token, count(*) AS lines, count(*) FILTER (WHERE label = 'spam') AS flagged_lines FROM e GROUP BY token)
+SELECT token, lines, flagged_lines, flagged_lines / lines AS flagged_share,
+       CASE WHEN b.base > 0 THEN (flagged_lines / lines) / b.base END AS lift
+FROM k, b
+"""

@@ -12,6 +12,7 @@ from textsift.operators.sketches import heavy_hitters
 from textsift.operators.vectors import argmax, embed, forward, softmax, vector_table_size
 from textsift.plans.logs import line_tokens
 from textsift.plans.sql_common import DISTINCT_LOG_LINES_SQL, LABELLED_CORPUS_SQL, sql_tokens
+from textsift.session import checkpoint_root
 from textsift.sources.tables import distinct_lines, read_table
 
 
@@ -188,6 +189,7 @@ def approx_distinct_tokens_per_job(log_lines: DataFrame, rsd: float = 0.01, exac
     """
     tokens = line_tokens(log_lines, "job_id").select("job_id", F.explode_outer("tokens").alias("token"))
     approx = tokens.groupBy("job_id").agg(F.approx_count_distinct("token", rsd).alias("estimate"))
+    checkpoint_root(log_lines.sparkSession)
     approx = approx.checkpoint(eager=True)
     small = approx.where(F.col("estimate") <= exact_below).select("job_id")
     exact = (

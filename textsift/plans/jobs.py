@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsift.plans.sql_common import DISTINCT_LOG_LINES_SQL
-from textsift.session import workspace_folder
+from textsift.session import checkpoint_root, workspace_folder
 from textsift.sinks.tables import append_rows
 from textsift.sources.tables import distinct_lines, read_table
 
@@ -101,7 +101,7 @@ def restart_chains(job_runs: DataFrame, max_rounds: int = 64) -> DataFrame:
     state is checkpointed to cut the lineage. ``restart_of`` values that name
     no known job end a chain.
     """
-    spark = job_runs.sparkSession
+    checkpoint_root(job_runs.sparkSession)
     jobs = job_runs.select("job_id", "restart_of")
     known = jobs.select(F.col("job_id").alias("p"))
     links = jobs.join(known, jobs["restart_of"] == known["p"], "left").select(

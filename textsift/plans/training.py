@@ -27,6 +27,7 @@ from textsift.operators.classifier import (
     load_model,
     predict,
     save_model,
+    spread,
 )
 from textsift.operators.parsing import labelled_corpus, malformed_lines
 from textsift.operators.vectors import embed
@@ -232,7 +233,7 @@ def train_mlp_on_word_vectors(
     rows = corpus.join(features, "line_id").select(
         "line_id", "value", "label", array_to_vector("features").alias("features")
     )
-    rows = labels.transform(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = spread(labels.transform(rows)).persist(StorageLevel.MEMORY_AND_DISK)
     first = rows.select("features").first()
     dim = len(first.features) if first else 0
     try:
