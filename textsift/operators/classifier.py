@@ -1,9 +1,10 @@
 """The message classifier: label index, Word2Vec features and a multilayer perceptron.
 
-Fitting follows the original service: labels are indexed (most frequent
-first) on every well-formed line before the split, Word2Vec and the
-perceptron are fitted on the training side only, and the fitted stages are
-saved together as one ``PipelineModel`` so scoring needs nothing else.
+Labels are indexed (most frequent first) on every well-formed line before
+the split, so a label seen only on the held-out side is still known;
+Word2Vec and the perceptron are fitted on the training side only, and the
+fitted stages are saved together as one ``PipelineModel`` so scoring needs
+nothing else.
 
 Stages are fitted one after the other rather than through ``Pipeline.fit``
 so that the training features can be persisted once: the optimiser makes a
@@ -18,13 +19,19 @@ from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, StringIndexerModel, Word2Vec
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
 class ClassifierConfig:
-    """Settings of the classifier; the defaults are the original service's."""
+    """Settings of the classifier.
+
+    The defaults are the service's standard model: 200-dimensional
+    skip-gram vectors of every token (one pass, window 5, step 0.025) and a
+    sigmoid network with hidden layers of 80 and 5 units, block size 512,
+    seed 1234, at most 512 L-BFGS iterations.
+    """
 
     vector_size: int = 200
     min_count: int = 1
@@ -161,6 +168,3 @@ def accuracy_of(scored: DataFrame, label_col: str = "label") -> tuple[int, int]:
     ).first()
     return int(row.n), int(row.hits)
 
-
-def session_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession

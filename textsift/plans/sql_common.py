@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL used to test the jobs.
+"""Shared fragments of the SQL restatements used to test the jobs.
 
 The jobs themselves are DataFrame plans; these statements restate what each
 job returns in plain SQL over the same tables (registered as views under

@@ -103,3 +103,20 @@ def read_unlabelled_file(spark: SparkSession, path: str, placeholder: str | None
 def read_words(spark: SparkSession, path: str) -> DataFrame:
     """A word list (one word per line) as a de-duplicated ``word`` column, compared exactly."""
     return read_lines(spark, path).select(F.col("value").alias("word")).distinct()
+
+
+def read_jobs(spark: SparkSession, source) -> DataFrame:
+    """``id, name, status`` of every job in a job table, all as text.
+
+    ``source`` is a folder of Parquet rows or a ``JdbcTable``; only the
+    three columns are read (the JDBC reader prunes the query to them).
+    """
+    from textsift.sinks.tables import read_rows
+
+    table = read_rows(spark, source)
+    id_col = "id" if "id" in table.columns else "job_id"
+    return table.select(
+        F.col(id_col).cast("string").alias("id"),
+        F.col("name").cast("string").alias("name"),
+        F.col("status").cast("string").alias("status"),
+    )
