@@ -85,9 +85,9 @@ def train_and_publish_model(
     return row
 
 
-def published_model_path(spark: SparkSession, data_dir: str) -> str:
-    """Where the registered jobs publish the model fitted on ``data_dir``'s corpus."""
-    tag = hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:12]
+def published_model_path(spark: SparkSession, data_dir: str, config: ClassifierConfig = ClassifierConfig()) -> str:
+    """Where the registered jobs publish the model fitted on ``data_dir``'s corpus with ``config``."""
+    tag = hashlib.sha1(f"{data_dir}|{config!r}".encode("utf-8")).hexdigest()[:12]
     return workspace_folder(spark, f"models/published-{tag}")
 
 
@@ -95,7 +95,8 @@ def ensure_published_model(spark: SparkSession, data_dir: str) -> str:
     """The published model for ``data_dir``, training and publishing it when absent."""
     path = published_model_path(spark, data_dir)
     try:
-        load_model(path)
+        # a saved pipeline always has its metadata file; reading it is cheap
+        spark.read.text(f"{path}/metadata").limit(1).collect()
         return path
     except Exception:
         run_train_and_publish_model(spark, data_dir)
