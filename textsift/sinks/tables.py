@@ -71,10 +71,11 @@ def write_csv(df: DataFrame, path: str, header: bool = False, single_file: bool
 
     Fields are quoted only when they hold the separator, a quote or a line
     break, and inner quotes are escaped with a backslash. ``single_file``
-    asks for one part file (one task writes everything, so use it only for
-    exports known to be small).
+    asks for one part file: the rows are shuffled into one partition, so the
+    work before the write stays parallel and only the write itself is one
+    task (use it only for exports known to be small).
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     (
         out.write.mode("errorifexists")
         .option("header", header)
