@@ -5,7 +5,6 @@ import os
 import shutil
 import uuid
 
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
