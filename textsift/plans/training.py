@@ -87,7 +87,7 @@ def train_and_publish_model(
 
 def published_model_path(spark: SparkSession, data_dir: str, config: ClassifierConfig = ClassifierConfig()) -> str:
     """Where the registered jobs publish the model fitted on ``data_dir``'s corpus with ``config``."""
-    tag = hashlib.sha1(f"{data_dir}|{config!r}".encode("utf-8")).hexdigest()[:12]
+    tag = hashlib.sha1(f"{data_dir.rstrip('/')}|{config!r}".encode("utf-8")).hexdigest()[:12]
     return workspace_folder(spark, f"models/published-{tag}")
 
 
