@@ -37,3 +37,14 @@ def test_word_list(spark, tmp_path):
     path = _write(tmp_path, "stop.txt", ["the", "The", " the", "the", "", "的"])
     assert sorted(r.word for r in read_words(spark, path).collect()) == sorted(["the", "The", " the", "", "的"])
     assert read_lines(spark, path).count() == 6
+
+
+def test_append_to_a_catalog_table(spark):
+    from textsift.sinks.tables import CatalogTable, append_rows, read_rows
+
+    target = CatalogTable("metric_rows_test")
+    row = spark.createDataFrame([(1, 0.5, "0")], "model_id BIGINT, accuracy DOUBLE, status STRING")
+    append_rows(row, target)
+    append_rows(row, target)
+    assert read_rows(spark, target).count() == 2
+    spark.sql("DROP TABLE metric_rows_test")

@@ -25,11 +25,18 @@ class JdbcTable:
     num_partitions: int | None = None
 
 
-TableTarget = "str | JdbcTable"
+@dataclass(frozen=True)
+class CatalogTable:
+    """A table of the session's catalog (Hive metastore, Glue, Unity, ...), by name."""
+
+    name: str
+
+
+TableTarget = "str | JdbcTable | CatalogTable"
 
 
 def append_rows(df: DataFrame, target, columns: list[str] | None = None) -> None:
-    """Append ``df`` to a table: a Parquet folder path or a :class:`JdbcTable`.
+    """Append ``df`` to a table: a Parquet folder path, a :class:`JdbcTable` or a :class:`CatalogTable`.
 
     JDBC writes use batched inserts, one connection per partition, capped by
     ``num_partitions`` so the database is not flooded; any insert error fails
@@ -41,6 +48,8 @@ def append_rows(df: DataFrame, target, columns: list[str] | None = None) -> None
         if target.num_partitions:
             props["numPartitions"] = str(target.num_partitions)
         out.write.jdbc(target.url, target.table, mode="append", properties=props)
+    elif isinstance(target, CatalogTable):
+        out.write.mode("append").saveAsTable(target.name)
     else:
         out.write.mode("append").parquet(target)
 
@@ -49,6 +58,8 @@ def read_rows(spark, target) -> DataFrame:
     """Read back a table written by :func:`append_rows`."""
     if isinstance(target, JdbcTable):
         return spark.read.jdbc(target.url, target.table, properties=target.properties)
+    if isinstance(target, CatalogTable):
+        return spark.table(target.name)
     return spark.read.parquet(target)
 
 
