@@ -50,3 +50,29 @@ def test_read_jobs_from_a_table_folder(spark, tmp_path):
     assert got.columns == ["id", "name", "status"]
     assert got.count() == runs.count()
     assert got.where(F.col("id") == "42").count() == 1
+
+
+LEXICON = ["数据", "数据库", "连接", "失败", "库连", "据库连接失"]
+
+
+@settings(max_examples=5, deadline=None)
+@given(
+    st.lists(
+        st.text(alphabet=list("数据库连接失败的") + ["a", "1", " ", "　", "！", ",", "😀", "ｱ", "é", "\t"], max_size=16),
+        min_size=1,
+        max_size=60,
+    )
+)
+def test_segmentation_matches_bruteforce(spark, texts):
+    from segment_bruteforce import segment as brute
+
+    from textsift.operators.segment import segment, segment_by_join
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "line_id BIGINT, value STRING")
+    lex = spark.createDataFrame([(w,) for w in LEXICON], "word STRING")
+    by_pattern = {r.line_id: list(r.words) for r in segment(df, "value", lex).collect()}
+    by_join = {r.line_id: list(r.words) for r in segment_by_join(df, "value", lex).collect()}
+    for i, t in enumerate(texts):
+        want = brute(t, LEXICON)
+        assert by_pattern[i] == want
+        assert by_join[i] == want
