@@ -125,3 +125,24 @@ def test_score_stream_equals_batch(spark, tmp_path):
     want = flagged.select("line_id", "job_id", alert_line("tokens").alias("job_log_line"), F.lit(0).alias("f"))
     assert got.count() > 0
     assert normalise(got.collect()) == normalise(want.collect())
+
+
+def test_segment_stream_with_large_word_lists(spark, tmp_path, monkeypatch):
+    from textsift.operators import segment as seg_ops
+    from textsift.operators import words as word_ops
+
+    monkeypatch.setattr(seg_ops, "MAX_PATTERN_WORDS", 0)
+    monkeypatch.setattr(word_ops, "MAX_INLINE_WORDS", 0)
+    monkeypatch.setattr(jobs, "load_lexicon", lambda lex: None)
+    d = data_dir("odd")
+    lex = read_table(spark, d, "lexicon")
+    stop = read_table(spark, d, "stop_words")
+
+    def start(source, out, cp):
+        return jobs.start_segment_corpus(source, lex, stop, out, cp)
+
+    d, out = _run_in_two_goes(spark, tmp_path, "cn_texts", CN_TEXTS_SCHEMA, "line_id", start)
+    got = spark.read.parquet(out).select("line_id", "text")
+    assert got.count() == got.select("line_id").distinct().count()
+    want = segmentation.prepare_segmented_corpus(read_table(spark, d, "cn_texts"), lex, stop)
+    assert normalise(got.collect()) == normalise(want.collect())

@@ -157,15 +157,17 @@ def start_score_log_lines(
 
 
 def segmented_stream(source: DataFrame, lexicon: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """``line_id, text`` for each arriving text line; the word lists are read once, at start."""
+    """``line_id, text`` for each arriving text line, for a lexicon small enough to compile.
+
+    The word lists are read once, when the stream starts.
+    """
     words = load_lexicon(lexicon)
     if words is None:
-        raise ValueError("lexicon too large to compile for a stream; segment it in batch")
+        raise ValueError("lexicon too large to compile; use start_segment_corpus, which joins it per batch")
     stops = small_word_list(stop_words)
     if stops is None:
-        raise ValueError("stop-word list too large to inline for a stream")
-    pattern = lexicon_pattern(words)
-    tokens = segment_with_pattern(to_half_width("value"), pattern)
+        raise ValueError("stop-word list too large to inline; use start_segment_corpus, which joins it per batch")
+    tokens = segment_with_pattern(to_half_width("value"), lexicon_pattern(words))
     return source.select("line_id", join_tokens(drop_words(tokens, stops), " ").alias("text"))
 
 
@@ -177,8 +179,26 @@ def start_segment_corpus(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    out = segmented_stream(source, lexicon, stop_words)
-    return _writer(out, checkpoint, "append", available_now).format("parquet").start(out_path)
+    """Segment arriving lines and write each once.
+
+    Small word lists are compiled into the plan and the lines go to a file
+    sink. Larger ones are joined with every micro-batch instead (the batch
+    segmentation path), each batch written to its own folder, replaced if
+    the batch is replayed.
+    """
+    if load_lexicon(lexicon) is not None and small_word_list(stop_words) is not None:
+        out = segmented_stream(source, lexicon, stop_words)
+        return _writer(out, checkpoint, "append", available_now).format("parquet").start(out_path)
+
+    from textsift.plans.segmentation import segmented_corpus
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        words = segmented_corpus(batch, lexicon, stop_words)
+        words.select("line_id", join_tokens("words", " ").alias("text")).write.mode("overwrite").parquet(
+            f"{out_path}/batch_id={batch_id}"
+        )
+
+    return _writer(source, checkpoint, "append", available_now).foreachBatch(write).start()
 
 
 def drain(query: StreamingQuery) -> None:

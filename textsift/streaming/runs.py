@@ -57,4 +57,4 @@ def run_stream_segment_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     lexicon = read_table(spark, data_dir, "lexicon")
     stop_words = read_table(spark, data_dir, "stop_words")
     jobs.drain(jobs.start_segment_corpus(source, lexicon, stop_words, out, cp))
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).select("line_id", "text")
