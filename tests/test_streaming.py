@@ -133,7 +133,6 @@ def test_segment_stream_with_large_word_lists(spark, tmp_path, monkeypatch):
 
     monkeypatch.setattr(seg_ops, "MAX_PATTERN_WORDS", 0)
     monkeypatch.setattr(word_ops, "MAX_INLINE_WORDS", 0)
-    monkeypatch.setattr(jobs, "load_lexicon", lambda lex: None)
     d = data_dir("odd")
     lex = read_table(spark, d, "lexicon")
     stop = read_table(spark, d, "stop_words")
