@@ -145,3 +145,30 @@ def test_segment_stream_with_large_word_lists(spark, tmp_path, monkeypatch):
     assert got.count() == got.select("line_id").distinct().count()
     want = segmentation.prepare_segmented_corpus(read_table(spark, d, "cn_texts"), lex, stop)
     assert normalise(got.collect()) == normalise(want.collect())
+
+
+def test_stream_table_reads_file_and_folder_tables(spark, tmp_path):
+    from textsift.sources.tables import stream_table
+
+    d = data_dir("odd")
+    want = read_table(spark, d, "log_lines").count()
+    out1, cp1 = str(tmp_path / "o1"), str(tmp_path / "c1")
+    jobs.drain(
+        stream_table(spark, d, "log_lines", LOG_LINES_SCHEMA)
+        .writeStream.option("checkpointLocation", cp1)
+        .trigger(availableNow=True)
+        .format("parquet")
+        .start(out1)
+    )
+    assert spark.read.parquet(out1).count() == want
+    folder = tmp_path / "tables"
+    read_table(spark, d, "log_lines").repartition(3).write.parquet(str(folder / "log_lines.parquet"))
+    out2, cp2 = str(tmp_path / "o2"), str(tmp_path / "c2")
+    jobs.drain(
+        stream_table(spark, str(folder), "log_lines", LOG_LINES_SCHEMA)
+        .writeStream.option("checkpointLocation", cp2)
+        .trigger(availableNow=True)
+        .format("parquet")
+        .start(out2)
+    )
+    assert spark.read.parquet(out2).count() == want
