@@ -85,16 +85,14 @@ def fit_word_vectors(training: DataFrame, config: ClassifierConfig):
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """At least one partition per core for the optimiser's passes.
+    """One partition per core for the optimiser's passes.
 
-    Each optimiser iteration is one pass over the features; a small corpus
-    read from one file would otherwise be a single task per pass. Larger
-    inputs keep their own (larger) partitioning.
+    Each optimiser iteration is one pass over the persisted features, so
+    the one-time shuffle pays for itself: a corpus read from one file would
+    otherwise be a single task per pass, and a corpus in many small files
+    would pay scheduling overhead on every pass.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
 def mlp_estimator(input_size: int, n_labels: int, config: ClassifierConfig) -> MultilayerPerceptronClassifier:
