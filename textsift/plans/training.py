@@ -187,13 +187,15 @@ def model_roundtrip_differences(
     """Lines whose predicted label differs between the fitted and the reloaded model.
 
     The model is saved to ``model_path`` (which must be new) and read back
-    from storage before scoring every distinct log line with both.
+    through a new session before scoring every distinct log line with both.
     """
+    from pyspark.ml import PipelineModel
+
     from textsift.operators.parsing import scoring_messages
 
     model, _, _ = train_and_evaluate(labelled_lines, config)
     model.write().save(model_path)
-    reloaded = load_model(model_path)
+    reloaded = PipelineModel.read().session(labelled_lines.sparkSession.newSession()).load(model_path)
     lines = scoring_messages(log_lines).select("line_id", "message")
     fitted = predict(model, lines).select("line_id", F.col("predictedLabel").alias("fitted_label"))
     again = predict(reloaded, lines).select("line_id", F.col("predictedLabel").alias("reloaded_label"))
