@@ -76,3 +76,16 @@ def test_segmentation_matches_bruteforce(spark, texts):
         want = brute(t, LEXICON)
         assert by_pattern[i] == want
         assert by_join[i] == want
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.text(alphabet=['a', ',', '"', "\\", " ", "\n", "\r", "\t", "é"], min_size=1, max_size=10), min_size=1, max_size=40))
+def test_csv_round_trip_of_random_messages(spark, tmp_path_factory, messages):
+    from collections import Counter
+
+    from textsift.sinks.tables import read_csv, write_csv
+
+    path = str(tmp_path_factory.mktemp("csv") / "out")
+    write_csv(spark.createDataFrame([(m,) for m in messages], "message STRING"), path)
+    back = [r.message for r in read_csv(spark, path, "message STRING").collect()]
+    assert Counter(back) == Counter(messages)

@@ -103,6 +103,9 @@ def read_csv(spark, path: str, schema: str, header: bool = False) -> DataFrame:
         spark.read.schema(schema)
         .option("header", header)
         .option("multiLine", True)
+        # records end at "\n"; naming it keeps a carriage return inside a
+        # quoted field as it is instead of turning it into a line feed
+        .option("lineSep", "\n")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
