@@ -89,3 +89,17 @@ def test_csv_round_trip_of_random_messages(spark, tmp_path_factory, messages):
     write_csv(spark.createDataFrame([(m,) for m in messages], "message STRING"), path)
     back = [r.message for r in read_csv(spark, path, "message STRING").collect()]
     assert Counter(back) == Counter(messages)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=["a", " ", "\n", "\r", "\x0b", " ", "\u0085", "数"], max_size=8)), min_size=1, max_size=40))
+def test_text_lines_round_trip(spark, tmp_path_factory, values):
+    from collections import Counter
+
+    from textsift.plans.segmentation import text_lines_roundtrip
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "line_id BIGINT, value STRING")
+    path = str(tmp_path_factory.mktemp("lines") / "out")
+    back = [r.line for r in text_lines_roundtrip(df, path).collect()]
+    want = [("" if v is None else v.replace("\r", " ").replace("\n", " ")) for v in values]
+    assert Counter(back) == Counter(want)
