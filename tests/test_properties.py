@@ -103,3 +103,27 @@ def test_text_lines_round_trip(spark, tmp_path_factory, values):
     back = [r.line for r in text_lines_roundtrip(df, path).collect()]
     want = [("" if v is None else v.replace("\r", " ").replace("\n", " ")) for v in values]
     assert Counter(back) == Counter(want)
+
+
+def parse_reference(line):
+    """Plain statement of the labelled-line rules: None when malformed."""
+    if "\t" not in line.rstrip("\t"):
+        return None
+    label, rest = line.split("\t", 1)
+    return label, java_split_on_space(rest.split("\t", 1)[0])
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.text(alphabet=["h", "\t", " ", "x", '"', "\r", "\n"], max_size=10), min_size=1, max_size=60))
+def test_labelled_parsing_matches_reference(spark, lines):
+    from textsift.operators.parsing import malformed_lines, parse_labelled_lines
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "line_id BIGINT, value STRING")
+    got = {r.line_id: (r.label, list(r.message)) for r in parse_labelled_lines(df, "drop").collect()}
+    bad = {r.line_id for r in malformed_lines(df).collect()}
+    for i, v in enumerate(lines):
+        want = parse_reference(v)
+        if want is None:
+            assert i in bad and i not in got
+        else:
+            assert got[i] == want and i not in bad
