@@ -18,16 +18,22 @@ from textsift.session import checkpoint_root
 SUMMARY_SCHEMA = "token STRING, n BIGINT, is_total BOOLEAN"
 
 
-def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
-    """Keep at most ``capacity`` counters: subtract the (capacity+1)-th largest count."""
-    if len(counts) <= capacity:
-        return counts
-    kth = np.partition(counts.to_numpy(), len(counts) - capacity - 1)[len(counts) - capacity - 1]
-    reduced = counts - kth
-    return reduced[reduced > 0]
+def _misra_gries(tokens_col: str, capacity: int):
+    """The per-partition summary function.
+
+    Everything it uses is defined inside it (or comes from numpy and
+    pandas), so it is shipped to the Python workers by value and the
+    workers do not need this package installed.
+    """
 
+    def reduce(counts: pd.Series) -> pd.Series:
+        # keep at most ``capacity`` counters: subtract the (capacity+1)-th largest count
+        if len(counts) <= capacity:
+            return counts
+        kth = np.partition(counts.to_numpy(), len(counts) - capacity - 1)[len(counts) - capacity - 1]
+        reduced = counts - kth
+        return reduced[reduced > 0]
 
-def _misra_gries(tokens_col: str, capacity: int):
     def run(batches):
         summary = pd.Series(dtype="int64")
         total = 0
@@ -38,7 +44,7 @@ def _misra_gries(tokens_col: str, capacity: int):
             flat = pd.Series(np.concatenate(arrays), dtype=object)
             total += len(flat)
             summary = summary.add(flat.value_counts(), fill_value=0).astype("int64")
-            summary = _reduce(summary, capacity)
+            summary = reduce(summary)
         out = pd.DataFrame({"token": summary.index.astype(object), "n": summary.to_numpy(), "is_total": False})
         total_row = pd.DataFrame({"token": [None], "n": [total], "is_total": [True]})
         yield pd.concat([out, total_row], ignore_index=True)
