@@ -52,6 +52,7 @@ def alert_records(log_lines: DataFrame, run_time: dt.datetime) -> DataFrame:
 
 
 def run_alert_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert rows for the lines the ERROR/FATAL rule flags; reads its tables from ``data_dir``."""
     return alert_records(read_table(spark, data_dir, "log_lines"), FIXED_RUN_TIME)
 
 
@@ -77,6 +78,7 @@ def append_alerts(new_alerts: DataFrame, alert_table) -> None:
 
 
 def run_append_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert table after appending new alerts; reads its tables from ``data_dir``."""
     table = copy_alert_table(read_table(spark, data_dir, "job_alerts"), fresh_folder(spark, "alert_table"))
     append_alerts(alert_records(read_table(spark, data_dir, "log_lines"), FIXED_RUN_TIME), table)
     return spark.read.parquet(table)
@@ -115,6 +117,7 @@ def alerts_per_job(job_alerts: DataFrame) -> DataFrame:
 
 
 def run_alerts_per_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct lines, review state and time range per job; reads its tables from ``data_dir``."""
     return alerts_per_job(read_table(spark, data_dir, "job_alerts"))
 
 
@@ -160,6 +163,7 @@ def replace_with_deduped(job_alerts: DataFrame, new_table: str) -> DataFrame:
 
 
 def run_dedupe_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per (job, line), the first raising, with its copy count; reads its tables from ``data_dir``."""
     return replace_with_deduped(read_table(spark, data_dir, "job_alerts"), fresh_folder(spark, "alert_table"))
 
 
@@ -202,6 +206,7 @@ def write_merged_alerts(job_alerts: DataFrame, new_alerts: DataFrame, run_time:
 
 
 def run_merge_alerts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert table after merging a run on (job, line); reads its tables from ``data_dir``."""
     alerts = read_table(spark, data_dir, "job_alerts")
     new = alert_records(read_table(spark, data_dir, "log_lines"), FIXED_RUN_TIME)
     return write_merged_alerts(alerts, new, FIXED_RUN_TIME, fresh_folder(spark, "alert_table"))
@@ -230,6 +235,7 @@ def feedback_backlog(job_alerts: DataFrame) -> DataFrame:
 
 
 def run_feedback_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pending alert pairs and the oldest of them per job; reads its tables from ``data_dir``."""
     return feedback_backlog(read_table(spark, data_dir, "job_alerts"))
 
 

@@ -51,6 +51,7 @@ def quarantine_malformed_lines(labelled_lines: DataFrame, quarantine_path: str)
 
 
 def run_quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that cannot be parsed, with file and line number; reads its tables from ``data_dir``."""
     return quarantine_malformed_lines(_labelled(spark, data_dir), fresh_folder(spark, "quarantine"))
 
 
@@ -67,6 +68,7 @@ def preview_rows(labelled_lines: DataFrame, n: int = 30) -> DataFrame:
 
 
 def run_preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 30 parsed lines by id; reads its tables from ``data_dir``."""
     return preview_rows(_labelled(spark, data_dir))
 
 
@@ -91,6 +93,7 @@ def label_counts(corpus: DataFrame) -> DataFrame:
 
 
 def run_index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label dictionary: count and index, most frequent first; reads its tables from ``data_dir``."""
     return label_counts(labelled_corpus(_labelled(spark, data_dir)))
 
 
@@ -116,6 +119,7 @@ def decode_labels(corpus: DataFrame) -> DataFrame:
 
 
 def run_decode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted indices turned back into labels; reads its tables from ``data_dir``."""
     return decode_labels(labelled_corpus(_labelled(spark, data_dir)))
 
 
@@ -140,6 +144,7 @@ def split_train_test(labelled_lines: DataFrame, seed: int = 1234, test_from: int
 
 
 def run_split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeatable hash bucket and side of every line; reads its tables from ``data_dir``."""
     return split_train_test(_labelled(spark, data_dir))
 
 
@@ -170,6 +175,7 @@ def word_vocabulary(corpus: DataFrame, min_count: int = 1) -> DataFrame:
 
 
 def run_word_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training tokens and counts that Word2Vec keeps; reads its tables from ``data_dir``."""
     return word_vocabulary(labelled_corpus(_labelled(spark, data_dir)), min_count=1)
 
 
@@ -201,6 +207,7 @@ def majority_class_baseline(corpus: DataFrame) -> DataFrame:
 
 
 def run_majority_class_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of always predicting the top label: the bar to beat; reads its tables from ``data_dir``."""
     return majority_class_baseline(labelled_corpus(_labelled(spark, data_dir)))
 
 
@@ -240,6 +247,7 @@ def accuracy_metric_row(corpus: DataFrame, model_id: int, metrics_target=None) -
 
 
 def run_accuracy_metric_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of a keyword rule, recorded as a metric row; reads its tables from ``data_dir``."""
     return accuracy_metric_row(labelled_corpus(_labelled(spark, data_dir)), 1, metrics_table(spark))
 
 
@@ -284,6 +292,7 @@ def corpus_profile_by_label(corpus: DataFrame) -> DataFrame:
 
 
 def run_corpus_profile_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, tokens, distinct tokens and longest message per label; reads its tables from ``data_dir``."""
     return corpus_profile_by_label(labelled_corpus(_labelled(spark, data_dir)))
 
 
@@ -344,6 +353,10 @@ def corpus_text_traits(labelled_lines: DataFrame) -> DataFrame:
 
 
 def run_corpus_text_traits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blemish counts (spaces, quotes, entities, non-ASCII, repeats) per label.
+
+    Reads its tables from ``data_dir``.
+    """
     return corpus_text_traits(_labelled(spark, data_dir))
 
 
@@ -380,6 +393,7 @@ def repeated_corpus_lines(labelled_lines: DataFrame) -> DataFrame:
 
 
 def run_repeated_corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values that occur more than once, to drop before training; reads its tables from ``data_dir``."""
     return repeated_corpus_lines(_labelled(spark, data_dir))
 
 
@@ -403,6 +417,7 @@ def conflicting_labels(labelled_lines: DataFrame) -> DataFrame:
 
 
 def run_conflicting_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages carrying more than one label; reads its tables from ``data_dir``."""
     return conflicting_labels(_labelled(spark, data_dir))
 
 
@@ -420,6 +435,7 @@ def message_length_histogram(corpus: DataFrame) -> DataFrame:
 
 
 def run_message_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message lengths in tokens per label; reads its tables from ``data_dir``."""
     return message_length_histogram(labelled_corpus(_labelled(spark, data_dir)))
 
 
@@ -443,6 +459,7 @@ def spam_share_by_file(labelled_lines: DataFrame, flagged_label: str = "spam") -
 
 
 def run_spam_share_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed count and spam share per training file; reads its tables from ``data_dir``."""
     return spam_share_by_file(_labelled(spark, data_dir))
 
 
@@ -483,6 +500,7 @@ def keyword_lift_by_label(corpus: DataFrame, flagged_label: str = "spam") -> Dat
 
 
 def run_keyword_lift_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per token, how strongly it goes with the flagged label; reads its tables from ``data_dir``."""
     return keyword_lift_by_label(labelled_corpus(_labelled(spark, data_dir)))
 
 

@@ -33,6 +33,7 @@ def embed_messages(log_lines: DataFrame, word_vectors: DataFrame) -> DataFrame:
 
 
 def run_embed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean word vector of every distinct line; reads its tables from ``data_dir``."""
     return embed_messages(_lines(spark, data_dir), _vectors(spark, data_dir))
 
 
@@ -66,6 +67,7 @@ def out_of_vocabulary_share(log_lines: DataFrame, word_vectors: DataFrame) -> Da
 
 
 def run_out_of_vocabulary_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each job's tokens without a word vector; reads its tables from ``data_dir``."""
     return out_of_vocabulary_share(_lines(spark, data_dir), _vectors(spark, data_dir))
 
 
@@ -116,6 +118,7 @@ def mlp_score_fixed_weights(log_lines: DataFrame, word_vectors: DataFrame) -> Da
 
 
 def run_mlp_score_fixed_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions of a network with given weights; reads its tables from ``data_dir``."""
     return mlp_score_fixed_weights(_lines(spark, data_dir), _vectors(spark, data_dir))
 
 
@@ -138,6 +141,7 @@ SELECT line_id, exp(z1) / (exp(z0) + exp(z1)) AS probability_1,
 
 
 def run_similar_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five nearest words of every word by cosine; reads its tables from ``data_dir``."""
     return nearest_words(_vectors(spark, data_dir), k=5)
 
 
@@ -162,6 +166,7 @@ def near_duplicate_lines(labelled_lines: DataFrame, threshold: float = 0.8) -> D
 
 
 def run_near_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of training lines with Jaccard >= 0.8; reads its tables from ``data_dir``."""
     return near_duplicate_lines(read_table(spark, data_dir, "labelled_lines"))
 
 
@@ -210,6 +215,7 @@ def approx_distinct_tokens_per_job(log_lines: DataFrame, rsd: float = 0.01, exac
 
 
 def run_approx_distinct_tokens_per_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct tokens per job (exact when small); reads its tables from ``data_dir``."""
     return approx_distinct_tokens_per_job(_lines(spark, data_dir))
 
 
@@ -226,6 +232,7 @@ def approx_line_length_quantiles(log_lines: DataFrame, accuracy: int = 10_000) -
 
 
 def run_approx_line_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median, p90 and p99 line length per job; reads its tables from ``data_dir``."""
     return approx_line_length_quantiles(_lines(spark, data_dir))
 
 
@@ -235,5 +242,6 @@ def approx_top_tokens(log_lines: DataFrame, share: float = 0.01, error: float =
 
 
 def run_approx_top_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens holding at least 1% of all tokens; reads its tables from ``data_dir``."""
     return approx_top_tokens(_lines(spark, data_dir))
 

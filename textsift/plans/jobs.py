@@ -35,6 +35,7 @@ def dispatch_job_requests(job_runs: DataFrame) -> DataFrame:
 
 
 def run_dispatch_job_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each request trains, scores or is rejected, and why; reads its tables from ``data_dir``."""
     return dispatch_job_requests(read_table(spark, data_dir, "job_runs"))
 
 
@@ -72,6 +73,7 @@ EXPORT_ROOT = "exports"
 
 
 def run_register_output_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export path of every scoring request, appended to the registry; reads its tables from ``data_dir``."""
     registry = workspace_folder(spark, "tables/output_registry")
     return register_output_paths(read_table(spark, data_dir, "job_runs"), EXPORT_ROOT, registry)
 
@@ -87,6 +89,7 @@ def list_train_jobs(job_runs: DataFrame) -> DataFrame:
 
 
 def run_list_train_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Id, name and status of every job as text; reads its tables from ``data_dir``."""
     return list_train_jobs(read_table(spark, data_dir, "job_runs"))
 
 
@@ -133,6 +136,7 @@ def restart_chains(job_runs: DataFrame, max_rounds: int = 64) -> DataFrame:
 
 
 def run_restart_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The original job each request restarts, and the chain depth; reads its tables from ``data_dir``."""
     return restart_chains(read_table(spark, data_dir, "job_runs"))
 
 
@@ -174,6 +178,7 @@ def job_line_volumes(job_runs: DataFrame, log_lines: DataFrame) -> DataFrame:
 
 
 def run_job_line_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, characters and emission range per job, known or not; reads its tables from ``data_dir``."""
     return job_line_volumes(read_table(spark, data_dir, "job_runs"), read_table(spark, data_dir, "log_lines"))
 
 

@@ -45,6 +45,7 @@ def tokenize_lines(log_lines: DataFrame) -> DataFrame:
 
 
 def run_tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token array of every distinct log line; reads its tables from ``data_dir``."""
     return tokenize_lines(_lines(spark, data_dir))
 
 
@@ -65,6 +66,7 @@ def join_token_forms(log_lines: DataFrame) -> DataFrame:
 
 
 def run_join_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens joined back with ' ' and with ', '; reads its tables from ``data_dir``."""
     return join_token_forms(_lines(spark, data_dir))
 
 
@@ -80,6 +82,7 @@ def full_width_lines(log_lines: DataFrame) -> DataFrame:
 
 
 def run_to_full_width(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log lines in full-width forms; reads its tables from ``data_dir``."""
     return full_width_lines(_lines(spark, data_dir))
 
 
@@ -98,6 +101,7 @@ def lines_without_stop_words(log_lines: DataFrame, stop_words: DataFrame) -> Dat
 
 
 def run_remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token arrays without stop words; reads its tables from ``data_dir``."""
     return lines_without_stop_words(_lines(spark, data_dir), read_table(spark, data_dir, "stop_words"))
 
 
@@ -114,6 +118,10 @@ def unlabelled_messages(log_lines: DataFrame, placeholder: str | None = None) ->
 
 
 def run_parse_unlabelled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scoring input: tokens of every distinct line, optional placeholder label.
+
+    Reads its tables from ``data_dir``.
+    """
     return unlabelled_messages(_lines(spark, data_dir))
 
 
@@ -146,6 +154,7 @@ def token_frequencies(log_lines: DataFrame) -> DataFrame:
 
 
 def run_token_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences and lines per token; reads its tables from ``data_dir``."""
     return token_frequencies(_lines(spark, data_dir))
 
 
@@ -180,6 +189,7 @@ def top_tokens_per_job(log_lines: DataFrame, k: int = 10) -> DataFrame:
 
 
 def run_top_tokens_per_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten most frequent tokens of each job; reads its tables from ``data_dir``."""
     return top_tokens_per_job(_lines(spark, data_dir))
 
 
@@ -224,6 +234,7 @@ def stop_word_share_per_job(log_lines: DataFrame, stop_words: DataFrame) -> Data
 
 
 def run_stop_word_share_per_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each job's tokens that are stop words; reads its tables from ``data_dir``."""
     return stop_word_share_per_job(_lines(spark, data_dir), read_table(spark, data_dir, "stop_words"))
 
 
@@ -255,6 +266,7 @@ def flagged_lines_by_hour(log_lines: DataFrame) -> DataFrame:
 
 
 def run_flagged_lines_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and flagged lines per job and emission hour; reads its tables from ``data_dir``."""
     return flagged_lines_by_hour(_lines(spark, data_dir))
 
 
@@ -296,6 +308,7 @@ def late_lines_per_job(log_lines: DataFrame, late_after_seconds: int = 3600) ->
 
 
 def run_late_lines_per_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late, undated and ahead-of-time lines and the worst delay per job; reads its tables from ``data_dir``."""
     return late_lines_per_job(_lines(spark, data_dir))
 
 
@@ -329,6 +342,7 @@ def resent_line_counts(log_lines: DataFrame) -> DataFrame:
 
 
 def run_resent_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-sent copies per job; reads its tables from ``data_dir``."""
     return resent_line_counts(_lines(spark, data_dir))
 
 
@@ -351,6 +365,7 @@ def host_flag_rates(log_lines: DataFrame) -> DataFrame:
 
 
 def run_host_flag_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged share per sending host; reads its tables from ``data_dir``."""
     return host_flag_rates(_lines(spark, data_dir))
 
 
@@ -373,6 +388,7 @@ def sample_lines_per_job(log_lines: DataFrame, per_mille: int = 10, seed: int =
 
 
 def run_sample_lines_per_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable 1% sample of each job's lines for review; reads its tables from ``data_dir``."""
     return sample_lines_per_job(_lines(spark, data_dir))
 
 

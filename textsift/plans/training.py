@@ -104,6 +104,10 @@ def ensure_published_model(spark: SparkSession, data_dir: str) -> str:
 
 
 def run_train_and_publish_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit, publish and evaluate the classifier; one metric row (model_id, accuracy, status).
+
+    Reads its tables from ``data_dir``.
+    """
     return train_and_publish_model(
         _labelled(spark, data_dir),
         DEFAULT_MODEL_ID,
@@ -139,6 +143,7 @@ FIXED_TRAINED_AT_MS = 1777680000000
 
 
 def run_publish_versioned_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save under `model_<ms>_<id>` so older models stay loadable; reads its tables from ``data_dir``."""
     return publish_versioned_model(
         _labelled(spark, data_dir), fresh_folder(spark, "models"), DEFAULT_MODEL_ID, FIXED_TRAINED_AT_MS,
         metrics_table(spark),
@@ -163,6 +168,10 @@ def evaluate_saved_model(labelled_lines: DataFrame, model_path: str, model_id: i
 
 
 def run_evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out lines, correct predictions and accuracy of a published model.
+
+    Reads its tables from ``data_dir``.
+    """
     path = ensure_published_model(spark, data_dir)
     return evaluate_saved_model(_labelled(spark, data_dir), path, DEFAULT_MODEL_ID, metrics_table(spark))
 
@@ -178,6 +187,7 @@ def confusion_counts(labelled_lines: DataFrame, config: ClassifierConfig = Class
 
 
 def run_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out lines by true and predicted label; reads its tables from ``data_dir``."""
     return confusion_counts(_labelled(spark, data_dir), SMALL_PROFILE)
 
 
@@ -204,6 +214,10 @@ def model_roundtrip_differences(
 
 
 def run_model_save_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose prediction changes after save and reload (should be none).
+
+    Reads its tables from ``data_dir``.
+    """
     return model_roundtrip_differences(
         _labelled(spark, data_dir), read_table(spark, data_dir, "log_lines"), fresh_folder(spark, "models")
     )
@@ -220,6 +234,7 @@ def word_vectors_of(labelled_lines: DataFrame, config: ClassifierConfig = Classi
 
 
 def run_fit_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The learned 200-dimensional vector of every vocabulary word; reads its tables from ``data_dir``."""
     return word_vectors_of(_labelled(spark, data_dir))
 
 
@@ -255,4 +270,5 @@ def train_mlp_on_word_vectors(
 
 
 def run_train_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out predictions of a perceptron fitted on given word vectors; reads its tables from ``data_dir``."""
     return train_mlp_on_word_vectors(_labelled(spark, data_dir), read_table(spark, data_dir, "word_vectors"))

@@ -21,30 +21,35 @@ def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_stream_dedup_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line once, as it arrives; reads its tables from ``data_dir``."""
     out, cp = _folders(spark, "dedup")
     jobs.drain(jobs.start_dedup_log_lines(_log_stream(spark, data_dir), out, cp))
     return spark.read.parquet(out)
 
 
 def run_stream_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running token counts; reads its tables from ``data_dir``."""
     out, cp = _folders(spark, "token_counts")
     jobs.drain(jobs.start_token_counts(_log_stream(spark, data_dir), out, cp))
     return jobs.read_token_counts(spark, out)
 
 
 def run_stream_flagged_counts_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged counts per job and ten-minute window, late lines included; reads its tables from ``data_dir``."""
     out, cp = _folders(spark, "flagged_counts")
     jobs.drain(jobs.start_flagged_counts_by_window(_log_stream(spark, data_dir), out, cp))
     return jobs.read_flagged_counts(spark, out)
 
 
 def run_stream_windowed_counts_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same counts with a one-hour watermark, state bounded; reads its tables from ``data_dir``."""
     out, cp = _folders(spark, "windowed_counts")
     jobs.drain(jobs.start_windowed_counts_with_watermark(_log_stream(spark, data_dir), out, cp))
     return spark.read.parquet(out)
 
 
 def run_stream_score_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts from scoring lines as they arrive; reads its tables from ``data_dir``."""
     model = ensure_published_model(spark, data_dir)
     out, cp = _folders(spark, "alerts")
     jobs.drain(jobs.start_score_log_lines(_log_stream(spark, data_dir), model, out, cp))
@@ -52,6 +57,7 @@ def run_stream_score_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_stream_segment_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segmented lines as they arrive; reads its tables from ``data_dir``."""
     out, cp = _folders(spark, "segmented")
     source = stream_table(spark, data_dir, "cn_texts", CN_TEXTS_SCHEMA)
     lexicon = read_table(spark, data_dir, "lexicon")
