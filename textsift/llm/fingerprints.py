@@ -3,8 +3,8 @@
 Each five-word shingle is hashed once. The hash's high bits choose one of
 ``BINS`` bins, and every bin keeps its smallest hash. An empty bin copies the
 first filled bin in an order of its own that is fixed for all texts (optimal
-densification), so that fingerprints of short texts stay comparable. Only the
-low bits of each bin are stored, as one hexadecimal digit; the share of equal
+densification), so that fingerprints of short texts stay comparable. Only four
+bits of each bin are stored, as one hexadecimal digit; the share of equal
 digits is corrected for those that agree by chance.
 """
 
@@ -43,25 +43,27 @@ def add_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     )
     h = F.col("_hashes")
     smallest = F.filter(h, lambda x, i: (i == 0) | (_bin(x) != _bin(F.get(h, i - 1))))
-    bins, digits = F.col("_bins"), F.col("_digits")
+    bins, found = F.col("_bins"), F.col("_smallest")
     values = F.transform(
-        F.sequence(F.lit(0), F.lit(BINS - 1)), lambda b: F.get(digits, F.array_position(bins, b).cast("int") - 1)
+        F.sequence(F.lit(0), F.lit(BINS - 1)), lambda b: F.get(found, F.array_position(bins, b).cast("int") - 1)
     )
     # for every probe another permutation of the bins, so none is copied more often than others
     probes = [F.array(*(F.lit((b * (2 * t + 1) + 97 * t) % BINS) for b in range(BINS))) for t in range(1, PROBES + 1)]
     v = F.col("_values")
     first_of_all = lambda b: F.array_min(
-        F.zip_with(bins, digits, lambda x, d: F.struct(F.xxhash64(b, x).alias("rank"), d.alias("digit")))
-    )["digit"]
+        F.zip_with(bins, found, lambda x, d: F.struct(F.xxhash64(b, x).alias("rank"), d.alias("hash")))
+    )["hash"]
     dense = F.transform(v, lambda x, b: F.coalesce(x, *(F.get(v, F.get(p, b)) for p in probes), first_of_all(b)))
+    # hashed again with the bin, so that bins which hold one shingle's hash agree by chance independently
+    digit = lambda x, b: F.lower(F.hex(F.xxhash64(x, b).bitwiseAND(F.lit(15))))
     return (
         df.withColumn("_words", words)
         .withColumn("_hashes", F.sort_array(shingles))
         .withColumn("_smallest", smallest)
         .withColumn("_bins", F.transform("_smallest", _bin))
-        .withColumn("_digits", F.transform("_smallest", lambda x: F.lower(F.hex(x.bitwiseAND(F.lit(15))))))
         .withColumn("_values", values)
-        .select(*kept, F.array_join(dense, "").alias(name))
+        .withColumn("_dense", dense)
+        .select(*kept, F.array_join(F.transform("_dense", digit), "").alias(name))
     )
 
 
