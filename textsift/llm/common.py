@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,3 +41,16 @@ def read_bytes(path: str) -> bytes:
 def documents_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents`` table of a folder of Parquet tables."""
     return spark.read.parquet(f"{data_dir}/documents.parquet")
+
+
+def in_steps(batch, limit: int, column: str = "text"):
+    """Slices of an Arrow batch that hold about ``limit`` bytes of text each, or one longer text."""
+    import pyarrow.compute as pc
+
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+    if len(ends) == 0:
+        return
+    step = ends // limit
+    cuts = [0, *(np.flatnonzero(np.diff(step)) + 1), len(ends)]
+    for first, last in zip(cuts[:-1], cuts[1:]):
+        yield batch.slice(first, last - first)

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from textsift.llm.common import documents_of, read_bytes, stored, text_of, tokenizer_path
+from textsift.llm.common import documents_of, in_steps, read_bytes, stored, text_of, tokenizer_path
 
 PIECES_SCHEMA = "doc_id BIGINT, start BIGINT, length BIGINT, ids BINARY, doc_tokens BIGINT"
 BYTES_PER_STEP = 4 << 20  # text encoded at once within a task
@@ -26,11 +26,15 @@ PIECES_PER_BUCKET = 50_000  # pieces ranked by one task
 def _word_encoder(model: str):
     """A function from a string array to token ids and the number of ids per text.
 
-    The tokenizers this serves never join text across white space, so the ids
-    of a text are those of its words in order; each distinct word is encoded
-    once and remembered.
+    It serves tokenizers that split at white space and punctuation and ignore
+    letter case: the ids of a text are those of its words in order. Each
+    distinct word is encoded once and remembered, and words of Latin letters
+    skip the tokenizer's text preparation, which leaves them as they are.
     """
+    import json
     import os
+    import re
+    from array import array
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     import pyarrow.compute as pc
@@ -39,7 +43,28 @@ def _word_encoder(model: str):
     tokenizer = tokenizers.Tokenizer.from_str(model)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    known: dict[str, np.ndarray] = {}
+    bytes_only = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+    bare = {"normalizer": None, "pre_tokenizer": bytes_only, "post_processor": None, "added_tokens": []}
+    plain = tokenizers.Tokenizer.from_str(json.dumps(json.loads(model) | bare))
+    simple = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)").fullmatch
+    known: dict[str, bytes] = {}
+
+    def encode_all(tokens, words):
+        for at in range(0, len(words), 10_000):
+            part = words[at : at + 10_000]
+            for word, e in zip(part, tokens.encode_batch_fast(part, add_special_tokens=False)):
+                yield word, array("I", e.ids).tobytes()
+
+    if b"".join(x for _, x in encode_all(plain, ["aé", "bc", "?!"])) != dict(encode_all(tokenizer, ["Aé bc?!"]))["Aé bc?!"]:
+        raise ValueError("the tokenizer must split at white space and punctuation and ignore letter case")
+
+    def remember(words):
+        split = {w: simple(w) for w in words}
+        parts = {p for m in split.values() if m for p in (m[1].lower(), m[2]) if p}
+        ids = dict(encode_all(plain, list(parts)))
+        ids[""] = b""
+        known.update(encode_all(tokenizer, [w for w, m in split.items() if not m]))
+        known.update((w, ids[m[1].lower()] + ids[m[2]]) for w, m in split.items() if m)
 
     def encode(texts):
         words = pc.ascii_split_whitespace(texts)
@@ -49,13 +74,10 @@ def _word_encoder(model: str):
         if len(known) + len(new) > CACHED_WORDS:
             known.clear()
             new = distinct
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            for word, e in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[word] = np.array(e.ids, np.uint32)
+        remember(new)
         ids = [known[w] for w in distinct]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.concatenate([*ids, np.zeros(0, np.uint32)])
+        flat = np.frombuffer(b"".join(ids), np.uint32)
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         codes = coded.indices.to_numpy(zero_copy_only=False)
         lengths = sizes[codes]
         ends = np.concatenate([[0], np.cumsum(lengths)])
@@ -81,11 +103,7 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2, capacit
 
         encode = _word_encoder(model)
         for batch in batches:
-            size = np.cumsum([0, *(len(x) for x in batch.column("text").to_pylist())])
-            cuts = np.unique(np.searchsorted(size, np.arange(0, size[-1] + 1, BYTES_PER_STEP), "left"))
-            cuts = np.unique([0, *cuts, batch.num_rows])
-            for first, last in zip(cuts[:-1], cuts[1:]):
-                part = batch.slice(first, last - first)
+            for part in in_steps(batch, BYTES_PER_STEP):
                 words, counts = encode(part.column("text"))
                 totals = counts + 1
                 ends = np.cumsum(totals)

@@ -21,11 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textsift.llm.common import documents_of, text_of
+from textsift.llm.common import documents_of, in_steps, text_of
 
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~…“”„‘’«»¡¿—–"
 TELLING = 2  # words a text is judged by
 BEGINNING = 5  # letters by which rare words are grouped
+BYTES_PER_STEP = 4 << 20  # text looked at together within a task
 CONTEXTS = 1024  # groups of contexts outside the vocabulary
 
 
@@ -45,6 +46,10 @@ class ToxicityModel:
 
     def evidence(self, texts) -> np.ndarray:
         """The mean log ratio of each text's most telling words; 0 for a text with none."""
+        steps = in_steps(pa.RecordBatch.from_arrays([texts], ["text"]), BYTES_PER_STEP)
+        return np.concatenate([np.zeros(0), *(self._evidence(step.column("text")) for step in steps)])
+
+    def _evidence(self, texts) -> np.ndarray:
         lengths, _, word = word_numbers(texts, self.words)
         doc = np.repeat(np.arange(len(lengths)), lengths)
         some = self.ratio[word] > 0
@@ -108,9 +113,9 @@ def _context_counts(labelled: DataFrame, words: list[str]):
     """``word, ordinary, toxic`` as pandas rows: in how many contexts each word occurs in each class."""
 
     def run(batches):
-        for batch in batches:
-            lengths, before, word = word_numbers(batch.column("text"), words)
-            toxic = np.repeat(batch.column("toxic").to_numpy(zero_copy_only=False).astype(np.int64), lengths)
+        for step in (step for batch in batches for step in in_steps(batch, BYTES_PER_STEP)):
+            lengths, before, word = word_numbers(step.column("text"), words)
+            toxic = np.repeat(step.column("toxic").to_numpy(zero_copy_only=False).astype(np.int64), lengths)
             some = word > 0
             keys = np.unique(((before * len(words) + word) * 2 + toxic)[some])
             columns = keys // 2 // len(words), keys // 2 % len(words), keys % 2
