@@ -46,3 +46,12 @@ def test_restart_chains_long_chain(spark):
     assert got[39] == (0, 39)
     assert got[0] == (0, 0)
     assert got[100] == (100, 0)
+
+
+def test_review_outcomes_count_each_alert_once(spark):
+    from textsift.plans.alerts import alert_review_outcomes
+
+    # made-up alerts: one confirmed and replayed, one false alarm, one disputed, one open
+    rows = [(1, "a", 1), (1, "a", 1), (1, "a", 0), (1, "b", 2), (1, "c", 1), (1, "c", 2), (1, "d", None), (2, "e", 0)]
+    got = alert_review_outcomes(spark.createDataFrame(rows, "job_id BIGINT, job_log_line STRING, feedback_status INT"))
+    assert [tuple(r) for r in got.collect()] == [(1, 3, 1, 1, 1, 1 / 3, 1 / 3, 1 / 3)]

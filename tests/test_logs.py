@@ -25,3 +25,17 @@ CASES = [
 def test_log_reports_match_sql(spark, run, sql, folder):
     d = data_dir(folder)
     assert_same(run(spark, d), sql, d)
+
+
+def test_line_patterns_mask_pieces_with_digits(spark):
+    import datetime
+
+    from textsift.plans.logs import log_line_patterns
+
+    t = datetime.datetime(2026, 3, 1)
+    # made-up log lines
+    rows = [(1, 7, t, "ERROR [worker-7]  task-12 lost"), (2, 8, t, "ERROR [worker-1] task-3 lost\nat x"), (3, 7, t, " "), (4, 7, t, None)]
+    got = log_line_patterns(spark.createDataFrame(rows, "line_id BIGINT, job_id BIGINT, received_at TIMESTAMP, value STRING"))
+    assert {(r.pattern, r.lines, r.jobs, r.first_line_id) for r in got.collect()} == {
+        ("ERROR <*> <*> lost", 2, 2, 1), ("", 1, 1, 3)
+    }

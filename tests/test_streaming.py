@@ -97,7 +97,7 @@ def test_segment_stream_equals_batch(spark, tmp_path):
         return jobs.start_segment_corpus(source, lex, stop, out, cp)
 
     d, out = _run_in_two_goes(spark, tmp_path, "cn_texts", CN_TEXTS_SCHEMA, "line_id", start)
-    got = spark.read.parquet(out)
+    got = spark.read.parquet(out).select("line_id", "text")
     assert got.count() == got.select("line_id").distinct().count()
     want = segmentation.prepare_segmented_corpus(read_table(spark, d, "cn_texts"), lex, stop)
     assert normalise(got.collect()) == normalise(want.collect())
@@ -172,3 +172,19 @@ def test_stream_table_reads_file_and_folder_tables(spark, tmp_path):
         .start(out2)
     )
     assert spark.read.parquet(out2).count() == want
+
+
+def test_segment_stream_survives_a_lexicon_that_outgrows_the_pattern(spark, tmp_path, monkeypatch):
+    from textsift.operators import segment as seg_ops
+
+    d = data_dir("odd")
+    stop = read_table(spark, d, "stop_words")
+    lexicons = iter([read_table(spark, d, "lexicon").limit(50), read_table(spark, d, "lexicon")])
+    monkeypatch.setattr(seg_ops, "MAX_PATTERN_WORDS", 60)
+
+    def start(source, out, cp):
+        return jobs.start_segment_corpus(source, next(lexicons), stop, out, cp)
+
+    d, out = _run_in_two_goes(spark, tmp_path, "cn_texts", CN_TEXTS_SCHEMA, "line_id", start)
+    ids = [r.line_id for r in spark.read.parquet(out).select("line_id").collect()]
+    assert sorted(ids) == sorted(r.line_id for r in read_table(spark, d, "cn_texts").select("line_id").collect())

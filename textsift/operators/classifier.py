@@ -13,15 +13,19 @@ full pass over them on every iteration.
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, StringIndexerModel, Word2Vec
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textsift.session import path_exists
+
 
 @dataclass(frozen=True)
 class ClassifierConfig:
@@ -146,12 +150,32 @@ def predict(model: PipelineModel, messages: DataFrame, tokens_col: str = "messag
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    """Save the fitted classifier, replacing whatever is at ``path``."""
-    model.write().overwrite().save(path)
+    """Publish the fitted classifier under ``path``, in place of an earlier one.
+
+    The model goes to a folder of its own; only when it is complete does one
+    row under ``path/published`` point to it. A reader finds the old model or
+    the new one, never half of one.
+    """
+    spark = SparkSession.active()
+    now = time.time_ns()
+    folder = f"model-{now}-{uuid.uuid4().hex[:8]}"
+    model.write().save(f"{path}/{folder}")
+    row = spark.createDataFrame([(now, folder)], "published_at BIGINT, folder STRING")
+    row.coalesce(1).write.mode("append").parquet(f"{path}/published")
+
+
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether a complete model is published under ``path``."""
+    return path_exists(spark, f"{path}/published/_SUCCESS")
 
 
 def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+    """The model last published under ``path``, or the one saved at ``path`` itself."""
+    spark = SparkSession.active()
+    if not is_published(spark, path):
+        return PipelineModel.load(path)
+    last = spark.read.parquet(f"{path}/published").orderBy(F.desc("published_at")).first()
+    return PipelineModel.load(f"{path}/{last.folder}")
 
 
 def model_labels(model: PipelineModel) -> list[str]:

@@ -247,3 +247,48 @@ WITH p AS (
 )
 SELECT job_id, count(*) AS pending, min(oldest)::TIMESTAMP AS oldest_pending FROM p GROUP BY job_id
 """
+
+
+ALERT_REVIEW_OUTCOMES_SQL = """
+WITH alerts AS (
+  SELECT job_id, job_log_line,
+         coalesce(bool_or(feedback_status = 1), false) AS yes, coalesce(bool_or(feedback_status = 2), false) AS no
+  FROM job_alerts GROUP BY job_id, job_log_line
+), jobs AS (
+  SELECT job_id, count(*) FILTER (yes OR no) AS reviewed, count(*) FILTER (yes AND NOT no) AS confirmed,
+         count(*) FILTER (no AND NOT yes) AS false_alarms, count(*) FILTER (yes AND no) AS disputed
+  FROM alerts GROUP BY job_id
+)
+SELECT *, confirmed / reviewed, false_alarms / reviewed, disputed / reviewed FROM jobs WHERE reviewed > 0
+"""
+
+
+def alert_review_outcomes(alerts: DataFrame) -> DataFrame:
+    """Per job, how many reviewed alerts were confirmed, false alarms or disputed, and their shares.
+
+    An alert is a distinct (job, line). Status 1 confirms it and 2 marks a
+    false alarm; replayed rows and rows without a verdict change nothing.
+    """
+    status = F.col("feedback_status")
+    verdicts = alerts.groupBy("job_id", "job_log_line").agg(
+        F.coalesce(F.max(status == 1), F.lit(False)).alias("yes"), F.coalesce(F.max(status == 2), F.lit(False)).alias("no")
+    )
+    yes, no = F.col("yes"), F.col("no")
+    counts = verdicts.where(yes | no).groupBy("job_id").agg(
+        F.count("*").alias("reviewed"),
+        F.count_if(yes & ~no).alias("confirmed"),
+        F.count_if(no & ~yes).alias("false_alarms"),
+        F.count_if(yes & no).alias("disputed"),
+    )
+    share = lambda c: F.col(c) / F.col("reviewed")
+    return counts.select(
+        "*",
+        share("confirmed").alias("confirmed_share"),
+        share("false_alarms").alias("false_alarm_share"),
+        share("disputed").alias("disputed_share"),
+    )
+
+
+def run_alert_review_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts on each job's reviewed alerts; reads its tables from ``data_dir``."""
+    return alert_review_outcomes(read_table(spark, data_dir, "job_alerts"))

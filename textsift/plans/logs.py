@@ -396,3 +396,40 @@ SAMPLE_LINES_PER_JOB_SQL = f"""
 SELECT line_id, job_id, value FROM ({DISTINCT_LOG_LINES_SQL})
 WHERE (('0x' || substr(md5('1234:' || line_id::VARCHAR), 1, 8))::BIGINT % 1000) < 10
 """
+
+
+LOG_LINE_PATTERNS_SQL = r"""
+WITH lines AS (
+  SELECT DISTINCT ON (line_id) line_id, job_id, received_at,
+         list_filter(regexp_split_to_array(split_part(value, chr(10), 1), '[ \t\r]+'), lambda x: x <> '') AS pieces
+  FROM log_lines WHERE value IS NOT NULL
+)
+SELECT coalesce(array_to_string(
+         list_transform(pieces, lambda x: CASE WHEN regexp_matches(x, '[0-9]') THEN '<*>' ELSE x END), ' '), '') AS pattern,
+       count(*), count(DISTINCT job_id), min(received_at), max(received_at), min(line_id)
+FROM lines GROUP BY 1
+"""
+
+
+def log_line_patterns(log_lines: DataFrame) -> DataFrame:
+    """Kinds of log lines: first lines with every piece that holds a digit masked as ``<*>``.
+
+    Per pattern, the distinct lines and jobs, the times it was first and last
+    received, and its smallest line id. Null values are left out; a value of
+    white space only has the empty pattern.
+    """
+    lines = distinct_lines(log_lines.where("value IS NOT NULL").select("line_id", "job_id", "received_at", "value"))
+    pieces = F.filter(F.split(F.substring_index("value", "\n", 1), "[ \t\r]+"), lambda x: x != "")
+    masked = F.transform(pieces, lambda x: F.when(x.rlike("[0-9]"), F.lit("<*>")).otherwise(x))
+    return lines.groupBy(F.array_join(masked, " ").alias("pattern")).agg(
+        F.count("*").alias("lines"),
+        F.countDistinct("job_id").alias("jobs"),
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"),
+        F.min("line_id").alias("first_line_id"),
+    )
+
+
+def run_log_line_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kinds of log lines with counts and times; reads its tables from ``data_dir``."""
+    return log_line_patterns(read_table(spark, data_dir, "log_lines"))

@@ -26,6 +26,7 @@ from textsift.operators.classifier import (
     fit_word_vectors,
     load_model,
     predict,
+    is_published,
     save_model,
     spread,
 )
@@ -94,13 +95,9 @@ def published_model_path(spark: SparkSession, data_dir: str, config: ClassifierC
 def ensure_published_model(spark: SparkSession, data_dir: str) -> str:
     """The published model for ``data_dir``, training and publishing it when absent."""
     path = published_model_path(spark, data_dir)
-    try:
-        # a saved pipeline always has its metadata file; reading it is cheap
-        spark.read.text(f"{path}/metadata").limit(1).collect()
-        return path
-    except Exception:
+    if not is_published(spark, path):
         run_train_and_publish_model(spark, data_dir)
-        return path
+    return path
 
 
 def run_train_and_publish_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,9 +121,15 @@ def publish_versioned_model(
     trained_at_ms: int,
     metrics_target=None,
     config: ClassifierConfig = ClassifierConfig(),
+    quarantine_path: str | None = None,
 ) -> DataFrame:
-    """Train as usual and save under ``<root>/model_<time ms>_<id>``; other paths are untouched."""
+    """Train as usual and save under ``<root>/model_<time ms>_<id>``; other paths are untouched.
+
+    Malformed lines are written to ``quarantine_path`` when given.
+    """
     spark = labelled_lines.sparkSession
+    if quarantine_path:
+        malformed_lines(labelled_lines).write.mode("errorifexists").parquet(quarantine_path)
     path = f"{model_root.rstrip('/')}/model_{int(trained_at_ms)}_{int(model_id)}"
     model, n, hits = train_and_evaluate(labelled_lines, config)
     model.write().save(path)
@@ -146,7 +149,7 @@ def run_publish_versioned_model(spark: SparkSession, data_dir: str) -> DataFrame
     """Train and save under `model_<ms>_<id>` so older models stay loadable; reads its tables from ``data_dir``."""
     return publish_versioned_model(
         _labelled(spark, data_dir), fresh_folder(spark, "models"), DEFAULT_MODEL_ID, FIXED_TRAINED_AT_MS,
-        metrics_table(spark),
+        metrics_table(spark), quarantine_path=fresh_folder(spark, "quarantine"),
     )
 
 

@@ -10,6 +10,7 @@ own, which is how tests and single-machine runs work.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -59,7 +60,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not sc.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
         raise RuntimeError(
             "spark.checkpoint.dir is not set: jobs that write need a folder shared by all executors"
         )
@@ -81,3 +82,21 @@ def workspace_folder(spark: SparkSession, name: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` in a folder of Parquet tables."""
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def _file_status(spark: SparkSession, path: str):
+    """Hadoop's status of ``path`` in whatever store it names, or None when nothing is there."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return store.getFileStatus(place) if store.exists(place) else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is at ``path``; storage faults are raised, not taken for absence."""
+    return _file_status(spark, path) is not None
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder."""
+    status = _file_status(spark, path)
+    return status is not None and status.isDirectory()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textsift.functions import is_well_formed, label_of, message_of, tokenize
-from textsift.session import table_path
+from textsift.session import is_folder, table_path
 
 LOG_LINES_SCHEMA = T.StructType(
     [
@@ -52,7 +52,7 @@ def stream_table(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path) or "://" in path:
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 

@@ -19,10 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from textsift.functions import alert_line, join_tokens, stand_in_flag, to_half_width, tokenize
+from textsift.functions import alert_line, join_tokens, stand_in_flag, tokenize
 from textsift.operators.classifier import load_model, predict
-from textsift.operators.segment import lexicon_pattern, load_lexicon, segment_with_pattern
-from textsift.operators.words import drop_words, small_word_list
 
 FLAGGED_LABEL = "spam"
 
@@ -156,21 +154,6 @@ def start_score_log_lines(
     return _writer(alerts, checkpoint, "append", available_now).format("parquet").start(alert_path)
 
 
-def segmented_stream(source: DataFrame, lexicon: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """``line_id, text`` for each arriving text line, for a lexicon small enough to compile.
-
-    The word lists are read once, when the stream starts.
-    """
-    words = load_lexicon(lexicon)
-    if words is None:
-        raise ValueError("lexicon too large to compile; use start_segment_corpus, which joins it per batch")
-    stops = small_word_list(stop_words)
-    if stops is None:
-        raise ValueError("stop-word list too large to inline; use start_segment_corpus, which joins it per batch")
-    tokens = segment_with_pattern(to_half_width("value"), lexicon_pattern(words))
-    return source.select("line_id", join_tokens(drop_words(tokens, stops), " ").alias("text"))
-
-
 def start_segment_corpus(
     source: DataFrame,
     lexicon: DataFrame,
@@ -181,15 +164,10 @@ def start_segment_corpus(
 ) -> StreamingQuery:
     """Segment arriving lines and write each once.
 
-    Small word lists are compiled into the plan and the lines go to a file
-    sink. Larger ones are joined with every micro-batch instead (the batch
-    segmentation path), each batch written to its own folder, replaced if
-    the batch is replayed.
+    Every micro-batch is segmented like a batch corpus and written to its own
+    folder under ``out_path``, replaced if the batch is replayed. The layout
+    does not depend on the word lists, so they may grow between restarts.
     """
-    if load_lexicon(lexicon) is not None and small_word_list(stop_words) is not None:
-        out = segmented_stream(source, lexicon, stop_words)
-        return _writer(out, checkpoint, "append", available_now).format("parquet").start(out_path)
-
     from textsift.plans.segmentation import segmented_corpus
 
     def write(batch: DataFrame, batch_id: int) -> None:
