@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from textsift.llm.common import documents_of, in_steps, read_bytes, stored, text_of, tokenizer_path
 
 PIECES_SCHEMA = "doc_id BIGINT, start BIGINT, length BIGINT, ids BINARY, doc_tokens BIGINT"
-BYTES_PER_STEP = 4 << 20  # text encoded at once within a task
+BYTES_PER_STEP = 8 << 20  # text encoded at once within a task
 CACHED_WORDS = 400_000  # words whose ids a task remembers
 MAX_CLASSES = 160  # length classes of the linear program
 PIECES_PER_BUCKET = 50_000  # pieces ranked by one task
@@ -43,28 +43,42 @@ def _word_encoder(model: str):
     tokenizer = tokenizers.Tokenizer.from_str(model)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    bytes_only = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
-    bare = {"normalizer": None, "pre_tokenizer": bytes_only, "post_processor": None, "added_tokens": []}
+    as_bytes = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+    between_spaces = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, as_bytes]}
+    bare = {"normalizer": None, "pre_tokenizer": between_spaces, "post_processor": None, "added_tokens": []}
     plain = tokenizers.Tokenizer.from_str(json.dumps(json.loads(model) | bare))
+    vocabulary = plain.get_vocab()
+    closes = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that end a word
+    closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
     simple = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)").fullmatch
     known: dict[str, bytes] = {}
-
-    def encode_all(tokens, words):
-        for at in range(0, len(words), 10_000):
-            part = words[at : at + 10_000]
-            for word, e in zip(part, tokens.encode_batch_fast(part, add_special_tokens=False)):
-                yield word, array("I", e.ids).tobytes()
-
-    if b"".join(x for _, x in encode_all(plain, ["aé", "bc", "?!"])) != dict(encode_all(tokenizer, ["Aé bc?!"]))["Aé bc?!"]:
+    stems: dict[str, bytes] = {"": b""}
+
+    def learn(words):
+        """Encode prepared words many at a time and tell them apart by the ids that end a word."""
+        for at in range(0, len(words), 5000):
+            part = words[at : at + 5000]
+            ids = np.array(plain.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, np.uint32)
+            ends = (np.flatnonzero(closes[ids]) + 1) * 4
+            if len(ends) != len(part):
+                raise ValueError("the tokenizer must mark where words end")
+            data = ids.tobytes()
+            stems.update(zip(part, (data[i:j] for i, j in zip([0, *ends[:-1].tolist()], ends.tolist()))))
+
+    def encode_whole(words):
+        for word, e in zip(words, tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            known[word] = array("I", e.ids).tobytes()
+
+    learn(["aé", "bc", "?!"])
+    encode_whole(["Aé bc?!"])
+    if known.pop("Aé bc?!") != stems["aé"] + stems["bc"] + stems["?!"]:
         raise ValueError("the tokenizer must split at white space and punctuation and ignore letter case")
 
     def remember(words):
-        split = {w: simple(w) for w in words}
-        parts = {p for m in split.values() if m for p in (m[1].lower(), m[2]) if p}
-        ids = dict(encode_all(plain, list(parts)))
-        ids[""] = b""
-        known.update(encode_all(tokenizer, [w for w, m in split.items() if not m]))
-        known.update((w, ids[m[1].lower()] + ids[m[2]]) for w, m in split.items() if m)
+        split = [(w, m[1].lower(), m[2]) for w, m in zip(words, map(simple, words)) if m]
+        learn(list({part for _, *parts in split for part in parts if part not in stems}))
+        known.update([(w, stems[stem] + stems[sign]) for w, stem, sign in split])
+        encode_whole([w for w in words if w not in known])
 
     def encode(texts):
         words = pc.ascii_split_whitespace(texts)
@@ -73,6 +87,8 @@ def _word_encoder(model: str):
         new = [w for w in distinct if w not in known]
         if len(known) + len(new) > CACHED_WORDS:
             known.clear()
+            stems.clear()
+            stems[""] = b""
             new = distinct
         remember(new)
         ids = [known[w] for w in distinct]
