@@ -26,6 +26,7 @@ TEMPLATES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
+NAMES_LICENSE = r"(?i)licen[cs]"
 WORD = r"[\p{L}\p{N}]+(?:\.\p{N}+)*"
 
 
@@ -45,17 +46,15 @@ def _weights(templates: dict[str, str]) -> tuple[list[tuple[str, str, float]], d
 def find_notices(files: DataFrame, templates: dict[str, str] = TEMPLATES, cosine: float = 0.7) -> DataFrame:
     """``path, license, similarity``: the notice most like a template in each file that has one.
 
-    Lines that share no telling word with any template are passed over: they
-    cannot reach the threshold. Ties go to the first licence by name. Null and
+    A notice speaks of a licence or licensing; other lines are passed over. Ties go to the first licence by name. Null and
     empty texts have no notice; rows of one path count as one file.
     """
     spark = files.sparkSession
     rows, idf, rare = _weights(templates)
     vectors = F.broadcast(spark.createDataFrame(rows, "term STRING, license STRING, weight DOUBLE"))
     known = F.broadcast(spark.createDataFrame(list(idf.items()), "term STRING, idf DOUBLE"))
-    telling = "|".join(sorted({re.escape(t) for t, _, w in rows if w > (1 - cosine) / 2 and len(t) > 2}))
     lines = files.select("path", F.explode(F.split(text_of(), r"[\r\n]+")).alias("line"))
-    lines = lines.where(F.lower("line").rlike(rf"\b(?:{telling})\b")).distinct()
+    lines = lines.where(F.col("line").rlike(NAMES_LICENSE)).distinct()
     terms = lines.select("path", "line", F.explode(F.regexp_extract_all(F.lower("line"), F.lit(WORD), F.lit(0))).alias("term"))
     counted = terms.groupBy("path", "line", "term").count().join(known, "term", "left")
     counted = counted.withColumn("own", F.col("count") * F.coalesce("idf", F.lit(rare)))
