@@ -32,29 +32,35 @@ class ClassifierConfig:
     """Settings of the classifier.
 
     The defaults are the service's standard model: 200-dimensional
-    skip-gram vectors of every token (one pass, window 5, step 0.025) and a
-    sigmoid network with hidden layers of 80 and 5 units, block size 512,
-    seed 1234, at most 512 L-BFGS iterations.
+    skip-gram vectors of every token (window 5, step 0.025) and a sigmoid
+    network with hidden layers of 80 and 5 units, block size 512, seed 1234,
+    at most 512 L-BFGS iterations. Every ``steps_per_check`` iterations the
+    network is tried on a tenth of the training messages kept aside; it stops
+    after ``patience`` checks without a better result. ``max_training_rows``
+    bounds the labelled rows used for fitting, and with them the vocabulary.
     """
 
     vector_size: int = 200
     min_count: int = 1
     window_size: int = 5
     step_size: float = 0.025
-    word2vec_iterations: int = 1
-    word2vec_partitions: int = 1
+    word2vec_iterations: int = 8
+    word2vec_partitions: int = 4
     max_sentence_length: int = 1000
     word2vec_seed: int = 1234
     hidden_layers: tuple[int, ...] = (80, 5)
     block_size: int = 512
     seed: int = 1234
     max_iter: int = 512
+    steps_per_check: int = 50
+    patience: int = 2
+    max_training_rows: int = 2_000_000
     label_col: str = "label"
     tokens_col: str = "message"
 
 
 # A much cheaper profile for tests and quick checks.
-SMALL_PROFILE = ClassifierConfig(vector_size=32, min_count=5, hidden_layers=(16,), max_iter=50)
+SMALL_PROFILE = ClassifierConfig(vector_size=32, min_count=5, hidden_layers=(16,), max_iter=200)
 
 
 def fit_label_index(corpus: DataFrame, label_col: str = "label") -> StringIndexerModel:
@@ -111,6 +117,51 @@ def mlp_estimator(input_size: int, n_labels: int, config: ClassifierConfig) -> M
     )
 
 
+def fit_network(rows: DataFrame, input_size: int, n_labels: int, config: ClassifierConfig):
+    """The perceptron that does best on messages it was not fitted on.
+
+    ``rows`` holds ``features``, ``indexedLabel`` and the message, and should
+    be persisted. Equal messages fall on one side of the check. With too few
+    messages for a check, the network takes all its steps on all rows.
+    """
+    aside = F.pmod(F.xxhash64(config.tokens_col), F.lit(10)) == 0
+    learn, check = rows.where(~aside), rows.where(aside)
+    if learn.isEmpty() or check.isEmpty():
+        return mlp_estimator(input_size, n_labels, config).fit(rows)
+    best, most, model, waited = None, -1, None, 0
+    for done in range(0, config.max_iter, config.steps_per_check):
+        network = mlp_estimator(input_size, n_labels, config)
+        network.setMaxIter(min(config.steps_per_check, config.max_iter - done))
+        if model is not None:
+            network.setInitialWeights(model.weights)
+        model = network.fit(learn)
+        right = model.transform(check).where("prediction = indexedLabel").count()
+        waited = 0 if right > most else waited + 1
+        if right > most:
+            best, most = model, right
+        if waited == config.patience:
+            break
+    best.clear(best.initialWeights)
+    return best
+
+
+def bounded_sample(rows: DataFrame, max_rows: int, buckets: int = 1000) -> DataFrame:
+    """At most ``max_rows`` of ``rows``, the same ones on every run; all of them if they are no more.
+
+    Rows are picked by whole buckets of their hash, so nothing is sorted.
+    """
+    bucket = F.pmod(F.xxhash64(*rows.columns), F.lit(buckets))
+    sizes = rows.groupBy(bucket.alias("bucket")).count().orderBy("bucket").collect()
+    if sum(r["count"] for r in sizes) <= max_rows:
+        return rows
+    picked, total = [], 0
+    for r in sizes:
+        if total + r["count"] <= max_rows:
+            picked.append(r["bucket"])
+            total += r["count"]
+    return rows.where(bucket.isin(picked))
+
+
 def fit_classifier(corpus: DataFrame, config: ClassifierConfig = ClassifierConfig(), train_filter=None) -> PipelineModel:
     """Fit the four-stage classifier.
 
@@ -120,15 +171,16 @@ def fit_classifier(corpus: DataFrame, config: ClassifierConfig = ClassifierConfi
     """
     labels = fit_label_index(corpus, config.label_col)
     training = corpus if train_filter is None else corpus.where(train_filter)
+    training = bounded_sample(training, config.max_training_rows)
     training = training.select(
         config.label_col,
         F.coalesce(F.col(config.tokens_col), F.array().cast("array<string>")).alias(config.tokens_col),
     )
     w2v = fit_word_vectors(training, config)
-    featurised = labels.transform(w2v.transform(training)).select("features", "indexedLabel")
+    featurised = labels.transform(w2v.transform(training)).select("features", "indexedLabel", config.tokens_col)
     featurised = spread(featurised).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        mlp = mlp_estimator(config.vector_size, len(labels.labels), config).fit(featurised)
+        mlp = fit_network(featurised, config.vector_size, len(labels.labels), config)
     finally:
         featurised.unpersist()
     decoder = IndexToString(inputCol="prediction", outputCol="predictedLabel", labels=list(labels.labels))

@@ -11,7 +11,6 @@ from __future__ import annotations
 import hashlib
 
 from pyspark import StorageLevel
-from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +22,7 @@ from textsift.operators.classifier import (
     accuracy_of,
     fit_classifier,
     fit_label_index,
+    fit_network,
     fit_word_vectors,
     load_model,
     predict,
@@ -252,20 +252,13 @@ def train_mlp_on_word_vectors(
     labels = fit_label_index(corpus)
     features = embed(corpus.select("line_id", "message"), "message", word_vectors)
     rows = corpus.join(features, "line_id").select(
-        "line_id", "value", "label", array_to_vector("features").alias("features")
+        "line_id", "value", "label", "message", array_to_vector("features").alias("features")
     )
     rows = spread(labels.transform(rows)).persist(StorageLevel.MEMORY_AND_DISK)
     first = rows.select("features").first()
     dim = len(first.features) if first else 0
     try:
-        train = rows.where(~held_out("value"))
-        mlp = MultilayerPerceptronClassifier(
-            layers=[dim, *config.hidden_layers, len(labels.labels)],
-            blockSize=config.block_size,
-            seed=config.seed,
-            maxIter=config.max_iter,
-            labelCol="indexedLabel",
-        ).fit(train)
+        mlp = fit_network(rows.where(~held_out("value")), dim, len(labels.labels), config)
     finally:
         rows.unpersist()
         corpus.unpersist()
