@@ -238,7 +238,9 @@ def word_vectors_of(labelled_lines: DataFrame, config: ClassifierConfig = Classi
 
 def run_fit_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learned 200-dimensional vector of every vocabulary word; reads its tables from ``data_dir``."""
-    return word_vectors_of(_labelled(spark, data_dir))
+    # several partitions add up their changes in any order, which alters the last digits
+    config = ClassifierConfig(word2vec_iterations=1, word2vec_partitions=1)
+    return word_vectors_of(_labelled(spark, data_dir), config)
 
 
 def train_mlp_on_word_vectors(
