@@ -3,6 +3,7 @@
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -116,6 +117,23 @@ def test_repeated_bytes_equal_a_comparison_of_all_strings(spark):
         assert (r.n_removed, r.n_spans) == (len(gone), sum(i - 1 not in gone for i in gone))
 
 
+def test_a_passage_in_many_surroundings_is_found_without_gathering_them(spark):
+    passage, n, limit = made_up_text(40, 50), 64, 2000
+    texts = [made_up_text(20, 100 + i) + passage[i % 9 :] + made_up_text(20, 200 + i) for i in range(40)]
+    keyed = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "key STRING, text STRING")
+    count = Counter(t[i : i + n] for t in texts for i in range(len(t) - n + 1))
+    for r in repeated_spans.repeated_spans(keyed, n, shard_bytes=limit).collect():
+        t = texts[int(r.key)]
+        gone = {j for i in range(len(t) - n + 1) if count[t[i : i + n]] > 1 for j in range(i, i + n)}
+        assert {j for s in r.spans for j in range(s.low, s.high)} == gone and len(gone) > 100
+
+    contexts = repeated_spans._contexts(keyed, n, np.full(1 << (repeated_spans.FILTER_BITS - 6), -1))
+    copies = contexts.groupBy("anchor", "digest").agg(F.max(F.octet_length("context")).alias("size"))
+    small, large = repeated_spans._by_size(contexts, copies, limit)
+    assert large.count() > 40
+    assert all(r.n <= limit for r in small.groupBy("anchor").agg(F.sum(F.octet_length("context")).alias("n")).collect())
+
+
 def test_leaks_are_found_after_words_were_replaced(spark, odd):
     item = made_up_text(40, 20)
     changed = item.split()

@@ -10,7 +10,10 @@ only contexts whose anchor occurs again are looked at further:
 * different contexts of one anchor go to one shard, whose suffixes are sorted
   by their first ``length`` bytes with Larsson and Sadakane's refinement:
   ranks by the first eight bytes are combined into ranks by 16, 32 and so on,
-  for the suffixes that are not unique yet.
+  for the suffixes that are not unique yet;
+* anchors with more contexts than a shard holds are never brought together:
+  equal strings start equally far from their anchor, so digests of ever
+  narrower ranges of starts are counted until every string is decided.
 """
 
 from __future__ import annotations
@@ -26,16 +29,17 @@ from textsift.llm.common import documents_of, in_steps, stored, text_of
 GRAM = 32  # bytes hashed for an anchor
 BYTES_PER_STEP = 2 << 20
 SHARD_BYTES = 2 << 20
+PARTS = 8  # ranges into which a range of starts is split
 FILTER_BITS = 26  # the filter of repeated anchors takes 2**FILTER_BITS bits; errors only cost work
 MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)
 
 
-def anchors(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First start, number of starts and anchor hash of every run of strings that share an anchor.
+def anchors(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """First start, number of starts, anchor hash and bytes before the anchor of every run of strings that share one.
 
     ``data`` holds texts one after the other, ``ends`` where each ends.
     """
-    none = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    none = (np.zeros(0, np.int64),) * 4
     if len(data) < length:
         return none
     eight = np.ndarray((len(data) - 7,), "<u8", data.tobytes(), strides=(1,))
@@ -62,7 +66,7 @@ def anchors(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray
         return none
     at = at[starts].astype(np.int64)
     new = np.flatnonzero(np.concatenate([[True], (np.diff(at) != 0) | (np.diff(starts) != 1)]))
-    return starts[new], np.diff(np.append(new, len(starts))), h[at[new]].view(np.int64)
+    return starts[new], np.diff(np.append(new, len(starts))), h[at[new]].view(np.int64), at[new] - starts[new]
 
 
 def repeated_starts(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -118,7 +122,7 @@ def _anchor_filter(keyed: DataFrame, length: int) -> np.ndarray:
 
 
 def _contexts(keyed: DataFrame, length: int, repeated: np.ndarray) -> DataFrame:
-    """``key, start, anchor, digest, context`` of every run of strings whose anchor may occur again."""
+    """``key, start, anchor, before, digest, context`` of every run of strings whose anchor may occur again."""
     filter_ = keyed.sparkSession.sparkContext.broadcast(repeated)
 
     def run(batches):
@@ -127,10 +131,10 @@ def _contexts(keyed: DataFrame, length: int, repeated: np.ndarray) -> DataFrame:
         bits = filter_.value
         for step in (s for batch in batches for s in in_steps(batch, BYTES_PER_STEP)):
             data, ends = _joined(step.column("text"))
-            start, n, anchor = anchors(data, ends, length)
+            start, n, anchor, before = anchors(data, ends, length)
             slot = anchor & ((1 << FILTER_BITS) - 1)
             keep = (bits[slot >> 6] >> (slot & 63)) & 1 == 1
-            start, n, anchor = start[keep], n[keep], anchor[keep]
+            start, n, anchor, before = start[keep], n[keep], anchor[keep], before[keep]
             doc = np.searchsorted(ends, start, "right")
             context = [data[a : a + m + length - 1].tobytes() for a, m in zip(start.tolist(), n.tolist())]
             yield pa.RecordBatch.from_arrays(
@@ -138,14 +142,15 @@ def _contexts(keyed: DataFrame, length: int, repeated: np.ndarray) -> DataFrame:
                     step.column("key").take(pa.array(doc)),
                     pa.array(start - np.where(doc > 0, ends[doc - 1], 0)),
                     pa.array(anchor),
+                    pa.array(before, pa.int32()),
                     pa.array([hashlib.blake2b(c, digest_size=16).digest() for c in context], pa.binary()),
                     pa.array(context, pa.binary()),
                 ],
-                ["key", "start", "anchor", "digest", "context"],
+                ["key", "start", "anchor", "before", "digest", "context"],
             )
 
     return keyed.select("key", "text").mapInArrow(
-        run, "key STRING, start BIGINT, anchor BIGINT, digest BINARY, context BINARY"
+        run, "key STRING, start BIGINT, anchor BIGINT, before INT, digest BINARY, context BINARY"
     )
 
 
@@ -191,18 +196,102 @@ def _shard_spans(length: int):
     return run
 
 
-def repeated_spans(keyed: DataFrame, length: int = 400) -> DataFrame:
+def _parts(length: int, step: int):
+    """A function from contexts and the ranges of ``step`` starts open in each to their ``PARTS`` parts.
+
+    Starts count from the farthest one before the anchor. ``core`` identifies
+    the bytes that all strings of a part have in common, ``whole`` those that
+    any of the context's strings in it covers, from ``low`` to ``high``.
+    """
+
+    inner = step // PARTS
+
+    def run(batches):
+        import pyarrow as pa
+
+        def name(data, low, high):
+            return hashlib.blake2b(data, digest_size=16, salt=b"%d %d" % (low, high)).digest()
+
+        names = ["anchor", "before", "digest", "context", "ranges"]
+        for batch in batches:
+            rows = []
+            for anchor, before, digest, context, ranges in zip(*(batch.column(c).to_pylist() for c in names)):
+                zero = length - GRAM - before
+                stop = zero + len(context) - length + 1
+                for first in (x for r in ranges for x in range(r, r + step, inner)):
+                    end = first + inner
+                    low, high = max(first, zero), min(end, stop)
+                    if low < high:
+                        core = name(context[end - 1 - zero : first + length - zero], first, end)
+                        span = low - zero, high - 1 - zero + length
+                        rows.append((anchor, digest, first, *span, core, name(context[slice(*span)], low, high)))
+            types = [pa.int64(), pa.binary(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+            columns = zip(*rows) if rows else [()] * len(types)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, types)],
+                ["anchor", "digest", "first", "low", "high", "core", "whole"],
+            )
+
+    return run
+
+
+def _counted_spans(different: DataFrame, length: int) -> DataFrame:
+    """``anchor, digest, low, high``: repeated spans of different contexts, however many share an anchor.
+
+    A part that occurs again as a whole is repeated. Parts that only have
+    their core in common are split further, one of each kind.
+    """
+    different = stored(different, "contexts")
+    step, found = PARTS, None
+    while step < length - GRAM + 1:
+        step *= PARTS
+    open_ = different.withColumn("ranges", F.array(F.lit(0)))
+    while True:
+        parts = open_.mapInArrow(
+            _parts(length, step),
+            "anchor BIGINT, digest BINARY, first INT, low BIGINT, high BIGINT, core BINARY, whole BINARY",
+        )
+        parts = stored(parts, "parts")
+        one = F.min(F.struct("anchor", "digest", "first")).alias("one")
+        kinds = stored(parts.groupBy("core", "whole").agg(F.count("*").alias("n"), one), "parts")
+        again = parts.join(kinds.where("n > 1").select("whole"), "whole", "left_semi")
+        again = again.select("anchor", "digest", "low", "high")
+        found = again if found is None else found.union(again)
+        if step == PARTS:
+            return found
+        shared = stored(kinds.groupBy("core").count().where("count > 1").select("core"), "parts")
+        ranges = kinds.join(shared, "core", "left_semi").select("one.*")
+        ranges = ranges.groupBy("anchor", "digest").agg(F.collect_list("first").alias("ranges"))
+        open_, step = different.join(stored(ranges, "parts"), ["anchor", "digest"]), step // PARTS
+
+
+def _by_size(contexts: DataFrame, copies: DataFrame, shard_bytes: int) -> tuple[DataFrame, DataFrame | None]:
+    """The different contexts of anchors that fit a shard, and those of anchors that do not, if there are any."""
+    mixed = copies.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("size").alias("bytes")).where("kinds > 1")
+    mixed = stored(mixed, "anchors")
+
+    def of(chosen):
+        found = contexts.select("anchor", "before", "digest", "context").join(chosen.select("anchor"), "anchor", "left_semi")
+        return found.dropDuplicates(["anchor", "digest"])
+
+    large = mixed.where(F.col("bytes") > shard_bytes)
+    return of(mixed.where(F.col("bytes") <= shard_bytes)), None if large.isEmpty() else of(large)
+
+
+def repeated_spans(keyed: DataFrame, length: int = 400, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """``key, spans``: for every text with repeated strings, the byte ranges they cover, in order.
 
     ``keyed`` has ``key, text``, with no null; rows of one key must be equal.
+    Only contexts of anchors with at most ``shard_bytes`` of them are sorted together.
     """
     contexts = stored(_contexts(keyed, length, _anchor_filter(keyed, length)), "contexts")
     copies = contexts.groupBy("anchor", "digest").agg(F.count("*").alias("n"), F.max(F.octet_length("context")).alias("size"))
     copies = stored(copies, "contexts")
-    mixed = copies.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
-    different = contexts.select("anchor", "digest", "context").join(mixed, "anchor", "left_semi")
-    different = different.dropDuplicates(["anchor", "digest"]).repartition("anchor").sortWithinPartitions("anchor")
-    partly = different.mapInArrow(_shard_spans(length), "anchor BIGINT, digest BINARY, low BIGINT, high BIGINT")
+    small, large = _by_size(contexts, copies, shard_bytes)
+    small = small.select("anchor", "digest", "context").repartition("anchor").sortWithinPartitions("anchor")
+    partly = small.mapInArrow(_shard_spans(length), "anchor BIGINT, digest BINARY, low BIGINT, high BIGINT")
+    if large is not None:
+        partly = partly.union(_counted_spans(large, length))
     known = copies.where("n > 1").select("anchor", "digest", F.lit(0).cast("long").alias("low"), F.col("size").cast("long").alias("high"))
     single = partly.join(copies.where("n = 1").select("anchor", "digest"), ["anchor", "digest"], "left_semi")
     placed = contexts.select("key", "start", "anchor", "digest").join(known.union(single), ["anchor", "digest"])
