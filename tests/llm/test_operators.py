@@ -194,6 +194,23 @@ def test_page_language_follows_text_and_host(spark):
     assert found == {**{i: "xa" for i in range(10)}, 8: "xv", 10: "xa"}
 
 
+def test_standard_licence_texts_headers_and_tags_are_recognised():
+    known = licenses.Templates([*licenses.TEMPLATES.items(), *licenses.standard_templates()], 0.7)
+    license_of = lambda path, text: (licenses.notice_of(path, text, known) or (None,))[-1]
+    texts = dict(licenses.standard_templates()[: len(list(licenses.resources("textsift.llm").joinpath("license_texts").iterdir()))])
+    for name, text in texts.items():
+        assert license_of("r/LICENSE", "Copyright 2020 Some Body\n\n" + text) == name
+    header = [line.format("General", "3") for line in licenses.GNU_HEADER]
+    wrapped = "\n".join(f"# {x}" for part in header for x in [*re.findall(r".{1,70}(?: |$)", part), ""])
+    for text, name in (
+        ("MIT License", "MIT"), ("GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007", "GPL-3.0"), ("Apache License", "Apache-2.0"),
+        ("// SPDX-License-Identifier: Apache-2.0\nint x;", "Apache-2.0"), ("# SPDX-License-Identifier: Zlib OR MIT", "Zlib OR MIT"),
+        (wrapped + "\nimport os", "GPL-3.0"), ("/*\n" + texts["BSD-2-Clause"] + "*/\nint x;", "BSD-2-Clause"),
+        ("Released under the MIT\nand more", "MIT"), ("the license plate", None), ("The general public", None), ("Apache", None), ("MIT", None),
+    ):
+        assert license_of("r/a.c", text) == name, text
+
+
 def test_licences_come_from_the_file_or_the_nearest_directory(spark):
     files = [
         ("r/LICENSE", "Text\nReleased under the MIT License."), ("r/a/b/x.py", "code"), ("r/a/COPYING", licenses.TEMPLATES["GPL-3.0"]),
