@@ -170,6 +170,35 @@ def test_surrogates_keep_format_identity_and_distinctness(spark):
     assert pii.shared_surrogates(docs, b"k").count() == 0
 
 
+@pytest.mark.parametrize("kind, entity", [
+    # made-up personal data
+    ("token", "0123456789ABCDEF" * 2), ("token", "0123456789abcdef" * 2),
+    ("phone", "+14155550123"), ("phone", "+33 6 12 34 56 78"), ("phone", "06 12 34 56 78"), ("phone", "0612345678"),
+    ("phone", "4155550123"), ("phone", "+1 (337) 555-7349"), ("phone", "612 34 56 78"), ("phone", "030 1234567"),
+    ("name", "John Paul Smith"), ("name", "O'Brien"), ("name", "Anne-Marie Smith-Jones"), ("name", "J. R. Ewing"),
+    ("name", "Ludwig van Beethoven"), ("name", "Émile Étienne Žižek"),
+])
+def test_personal_data_is_found_whole(kind, entity):
+    before = "Mr. " if kind == "name" else "token = "
+    for after in (" was here", ".", "", "'s" if kind == "name" else ","):
+        found = [(m.lastgroup, m[0]) for m in pii._finder().finditer(before + entity + after)]
+        assert found == [(kind, entity)]
+    new = pii.surrogate(kind, entity, b"k")
+    shape = lambda t: re.sub(r"[^\W\d_]", lambda m: "A" if m[0].isupper() else "a", re.sub(r"\d", "9", t))
+    assert new != entity and (kind == "token" or shape(new) == shape(entity))
+    assert kind != "token" or new == (new.upper() if entity.isupper() else new.lower())
+    assert kind != "token" or new.lower() == pii.surrogate(kind, entity.swapcase(), b"k").lower()
+
+
+def test_one_telephone_number_has_one_surrogate_however_it_is_grouped():
+    # made-up telephone number
+    digits = {re.sub(r"\D", "", pii.surrogate("phone", x, b"k")) for x in ("+33612345678", "+33 6 12 34 56 78", "+336.12.34.56.78")}
+    assert len(digits) == 1 and digits.pop().startswith("33")
+    assert not list(pii._finder().finditer("on 01.02.2024 10:30, at 1700000000, 3.4155550123 or 12 34 56"))
+    found = [m[0] for m in pii._finder().finditer("+1 (826) 555-4081 190.137.223.204, +1 826 555 4081 20 times")]
+    assert found == ["+1 (826) 555-4081", "190.137.223.204", "+1 826 555 4081"]
+
+
 def test_toxicity_is_learnt_from_labels(spark):
     # made-up insults stand for the words that mark toxic texts
     insults = ["grumblor", "snotrick", "wexlump"]

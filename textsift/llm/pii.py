@@ -30,13 +30,29 @@ PLACE = {c: (alphabet, i) for alphabet in ALPHABETS for i, c in enumerate(alphab
 HEXADECIMAL = {c: ("0123456789abcdef", i) for i, c in enumerate("0123456789abcdef")}
 
 TITLES = ("Mr", "Mr.", "Mrs", "Mrs.", "Ms", "Ms.", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora")
+UPPER = "[" + "".join(c for c in map(chr, range(0x530)) if c.isupper()) + "]"
+LETTERS = r"[^\W\d_]"
+JOINED = rf"(?:['’-](?!s\b){LETTERS}+)"  # as in O'Brien and Smith-Jones, not the ending of Smith's
+PARTICLES = "(?:(?:van|von|der|den|de|del|della|di|da|la|le|du|dos|bin|al|el|y|zu) )*"
+NAME = (
+    rf"(?:{UPPER}\.|{LETTERS}{{2,}}{JOINED}*|{LETTERS}{JOINED}+)"
+    rf"(?: {PARTICLES}{UPPER}(?:\.(?= {UPPER})|{LETTERS}*{JOINED}*))*"
+)
+PHONES = (
+    # with a country code, grouped in any way; where the length is fixed, a number after it stays apart
+    r"(?<![\d+])\+(?:1(?:[ ./-]?\(?\d\)?){10}|3[34](?:[ ./-]?\(?\d\)?){9}|\d(?:[ ./-]?\(?\d\)?){6,14})(?!\.?\d)",
+    r"(?<![\w.+-])0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4}|\d{8,9})(?![\w-]|\.\d)",
+    r"(?<![\w.+-])(?:[6-9]\d\d(?: \d\d){3}|[2-9]\d\d[2-9]\d{6})(?![\w-]|\.\d)",
+    r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ ]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\d)",
+)
+COUNTRY_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}|\d+)"
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]++@[\w-]++(?:\.[\w-]++)+",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d)",
     "card": r"(?<![\d+-])\d(?:[ -]?\d){12,18}(?!\d)",
-    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ ]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\d)",
-    "token": r"(?<=[\"'= :])[0-9a-f]{32,64}(?![0-9A-Za-z])",
-    "name": "|".join(rf"(?<=\b{re.escape(title)} )[^\W\d_]{{2,}}(?: [A-Z][^\W\d_]+)?" for title in TITLES),
+    "phone": "|".join(PHONES),
+    "token": r"(?<=[\"'= :])[0-9a-fA-F]{32,64}(?![0-9A-Za-z])",
+    "name": "(?:" + "|".join(rf"(?<=\b{re.escape(title)} )" for title in TITLES) + ")" + NAME,
 }
 
 
@@ -82,7 +98,7 @@ def surrogate(kind: str, entity: str, key: bytes) -> str:
     if kind == "email":
         last = len(entity) - len(re.search(r"(?:[.@][^.@]*\.[^.@]*)$", entity)[0])
     elif kind == "phone" and entity.startswith("+"):
-        first = re.match(r"\+\d+?(?=\D|\d{10}$)|\+\d", entity).end()
+        first = re.match(COUNTRY_CODE, entity).end()
     elif kind == "name":
         last -= 1
     at = [i for i in range(first, last) if entity[i].lower() in places]
@@ -96,8 +112,9 @@ def surrogate(kind: str, entity: str, key: bytes) -> str:
     else:
         new = _permute(values, [len(a) for a, _ in found], key, kind)
     out = list(entity)
+    capitals = kind == "token" and entity.isupper()
     for i, (alphabet, _), v in zip(at, found, new):
-        out[i] = alphabet[v].upper() if entity[i].isupper() else alphabet[v]
+        out[i] = alphabet[v].upper() if capitals or entity[i].isupper() else alphabet[v]
     return "".join(out)
 
 
