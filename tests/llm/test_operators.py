@@ -211,6 +211,17 @@ def test_toxicity_is_learnt_from_labels(spark):
     assert toxicity.fit_toxicity(docs, labels.where("toxic = 0")).score(pa.array(["", None])).max() < 0.01
 
 
+def test_insults_count_however_many_words_are_more_frequent(spark):
+    # made-up insults, each rarer than 70,000 other words of the corpus
+    insults = ["grumblor", "snotrick", "wexlump"]
+    texts = [made_up_text(60, i) + (" " + " x ".join(random.Random(i).sample(insults, 2)) if i % 4 == 0 else "") for i in range(400)]
+    others = spark.range(70_000).select((F.col("id") + 1000).alias("doc_id"), F.repeat(F.concat(F.hex(F.col("id") + 2**24), F.lit(" ")), 90).alias("text"))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING").union(others)
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id BIGINT, toxic INT")
+    scores = toxicity.fit_toxicity(docs, labels).score(pa.array(texts[300:]))
+    assert np.mean([(s >= 0.7) == (i % 4 == 0) for i, s in enumerate(scores)]) > 0.95
+
+
 def test_page_language_follows_text_and_host(spark):
     # two made-up languages with different letters
     text = lambda letters, i: " ".join("".join(random.Random(i * 50 + j).choices(letters, k=5)) for j in range(40))

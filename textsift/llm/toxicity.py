@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textsift.llm.common import documents_of, in_steps, text_of
+from textsift.llm.common import documents_of, in_steps, stored, text_of
 
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~…“”„‘’«»¡¿—–"
 TELLING = 2  # words a text is judged by
@@ -93,20 +93,47 @@ def word_numbers(texts, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.nd
     return np.diff(offsets).astype(np.int64), before, number[codes]
 
 
-def corpus_vocabulary(docs: DataFrame, max_words: int, min_count: int) -> tuple[list[str], np.ndarray]:
-    """The corpus's most frequent words and their shares of all words, number 0 being the rest.
+def _words(docs: DataFrame) -> DataFrame:
+    """``word, n``: the different words of the texts as they are counted, and how often each occurs."""
+    chunks = docs.select(F.explode(F.split(text_of(), r"[ \t\n\x0B\f\r]+")).alias("chunk")).groupBy("chunk").count()
+    word = F.trim(F.lower("chunk"), F.lit(PUNCTUATION))
+    return chunks.groupBy(word.alias("word")).agg(F.sum("count").alias("n")).where("word <> ''")
+
+
+def _beginning():
+    return F.concat(F.left("word", F.lit(BEGINNING)), F.lit("*"))
+
+
+def corpus_counts(docs: DataFrame, min_count: int) -> DataFrame:
+    """``word, n`` of every word of the corpus.
 
     Words seen fewer than ``min_count`` times are counted together with the
     others that begin alike, as ``beginning*``.
     """
-    chunks = docs.select(F.explode(F.split(text_of(), r"[ \t\n\x0B\f\r]+")).alias("chunk")).groupBy("chunk").count()
-    word = F.trim(F.lower("chunk"), F.lit(PUNCTUATION))
-    counts = chunks.groupBy(word.alias("word")).agg(F.sum("count").alias("n")).where("word <> ''")
-    unit = F.when(F.col("n") >= min_count, F.col("word")).otherwise(F.concat(F.left("word", F.lit(BEGINNING)), F.lit("*")))
-    units = counts.groupBy(unit.alias("word")).agg(F.sum("n").alias("n"))
-    top = units.orderBy(F.desc("n"), "word").limit(max_words).collect()
-    n = np.array([1.0, *(r["n"] for r in top)])
-    return ["", *(r["word"] for r in top)], n / n.sum()
+    unit = F.when(F.col("n") >= min_count, F.col("word")).otherwise(_beginning())
+    return stored(_words(docs).groupBy(unit.alias("word")).agg(F.sum("n").alias("n")), "words")
+
+
+def _vocabulary(counts: DataFrame, labelled: DataFrame) -> tuple[list[str], np.ndarray]:
+    """The entries of ``counts`` for words of the labelled texts, and their shares of all words, number 0 being the rest."""
+    words = _words(labelled)
+    wanted = words.select("word").union(words.select(_beginning())).distinct()
+    rows = sorted(tuple(r) for r in counts.join(wanted, "word", "left_semi").select("word", "n").collect())
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return ["", *(w for w, _ in rows)], np.array([1.0, *(n for _, n in rows)]) / (1 + total)
+
+
+def _telling(counts: DataFrame, words: list[str], ratio: np.ndarray) -> ToxicityModel:
+    """A model of the words that speak for toxicity.
+
+    Frequent words that only begin like telling rare ones are in it too, so that they are not taken for those.
+    """
+    some = {words[i]: float(ratio[i]) for i in np.flatnonzero(ratio > 0)}
+    alike = counts.sparkSession.createDataFrame([(w,) for w in some if w.endswith("*")], "beginning STRING")
+    own = counts.where(~F.col("word").endswith("*")).withColumn("beginning", _beginning())
+    plain = {r["word"]: 0.0 for r in own.join(alike, "beginning", "left_semi").select("word").collect()}
+    kept = sorted((plain | some).items())
+    return ToxicityModel(["", *(w for w, _ in kept)], np.array([0.0, *(x for _, x in kept)]))
 
 
 def _context_counts(labelled: DataFrame, words: list[str]):
@@ -142,7 +169,6 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_labelled: int = 40_000,
-    max_words: int = 65_536,
     min_count: int = 20,
     discount: float = 3.0,
 ) -> ToxicityModel:
@@ -151,22 +177,24 @@ def fit_toxicity(
     Shared counts cover every row of ``docs``. The class models are fitted on
     at most ``max_labelled`` labelled documents, picked by a hash of the id
     (which also bounds the labels sent to the tasks); every fifth of these
-    only sets the score curve. ``max_words`` bounds the model. Rows with a
-    null id or label are left out. Without labelled texts of both classes
-    every score is 0 or, if all are toxic, 1.
+    only sets the score curve. The model grows with the words of the labelled
+    documents; the counts of all others stay in a table. Rows with a null id
+    or label are left out. Without labelled texts of both classes every score
+    is 0 or, if all are toxic, 1.
     """
     spark = docs.sparkSession
-    words, shared = corpus_vocabulary(docs, max_words, min_count)
     usable = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select(F.col("doc_id"), F.col("toxic").cast("int"))
     picked = usable.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
     rows = [(r["doc_id"], r["toxic"]) for r in picked.collect()]
     toxic = sum(t for _, t in rows)
     if toxic in (0, len(rows)):
-        return ToxicityModel(words, np.zeros(len(words)), 0.0, -40.0 if toxic == 0 else 40.0)
+        return ToxicityModel([""], np.zeros(1), 0.0, -40.0 if toxic == 0 else 40.0)
     picked = spark.createDataFrame(rows, "doc_id BIGINT, toxic INT")
     labelled = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(picked), "doc_id")
     for_curve = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) == 0
 
+    counts = corpus_counts(docs, min_count)
+    words, shared = _vocabulary(counts, labelled.where(~for_curve))
     contexts = _context_counts(labelled.where(~for_curve).select("text", "toxic"), words)
     own = np.zeros((2, len(words)))
     for c, name in enumerate(("ordinary", "toxic")):
@@ -180,7 +208,7 @@ def fit_toxicity(
     likelihood = np.log(own + left * shared)
     ratio = likelihood[1] - likelihood[0]
     ratio[0] = 0.0
-    model = ToxicityModel(words, ratio)
+    model = _telling(counts, words, ratio)
     curve = labelled.where(for_curve).select("toxic", evidence_column(model).alias("x")).toPandas()
     model.slope, model.intercept = _fit_curve(curve["x"].to_numpy(), curve["toxic"].to_numpy())
     return model
