@@ -190,6 +190,12 @@ def test_personal_data_is_found_whole(kind, entity):
     assert kind != "token" or new.lower() == pii.surrogate(kind, entity.swapcase(), b"k").lower()
 
 
+def test_a_surname_has_one_surrogate_with_and_without_first_names():
+    # made-up names
+    new = [pii.surrogate("name", x, b"k").split()[-1] for x in ("Smith", "John Smith", "J. P. Smith")]
+    assert len(set(new)) == 1 and new[0] != "Smith"
+
+
 def test_one_telephone_number_has_one_surrogate_however_it_is_grouped():
     # made-up telephone number
     digits = {re.sub(r"\D", "", pii.surrogate("phone", x, b"k")) for x in ("+33612345678", "+33 6 12 34 56 78", "+336.12.34.56.78")}

@@ -88,9 +88,12 @@ def surrogate(kind: str, entity: str, key: bytes) -> str:
     """The replacement of one detected entity.
 
     Separators, letter case, a country code, the last two labels of a mail
-    domain and a card number's checksum stay. So does a name's last letter,
-    which marks gender in many languages, as does the title before it.
+    domain and a card number's checksum stay. So does the last letter of each
+    part of a name, which marks gender in many languages, as does the title
+    before it. A part has one surrogate whatever other parts stand with it.
     """
+    if kind == "name" and " " in entity:
+        return " ".join(surrogate(kind, part, key) for part in entity.split(" "))
     if kind == "ip":
         return ".".join(map(str, _permute([int(x) for x in entity.split(".")], [256] * 4, key, kind)))
     places = HEXADECIMAL if kind == "token" else PLACE
