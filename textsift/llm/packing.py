@@ -14,135 +14,13 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from textsift.llm.common import documents_of, in_steps, read_bytes, stored, text_of, tokenizer_path
+from textsift.llm.common import documents_of, stored, tokenizer_path
+from textsift.llm.tokens import cut_documents
 
-PIECES_SCHEMA = "doc_id BIGINT, start BIGINT, length BIGINT, ids BINARY, doc_tokens BIGINT"
-BYTES_PER_STEP = 8 << 20  # text encoded at once within a task
-CACHED_WORDS = 400_000  # words whose ids a task remembers
 MAX_CLASSES = 160  # length classes of the linear program
 PIECES_PER_BUCKET = 50_000  # pieces ranked by one task
 
 
-def _word_encoder(model: str):
-    """A function from a string array to token ids and the number of ids per text.
-
-    It serves tokenizers that split at white space and punctuation and ignore
-    letter case: the ids of a text are those of its words in order. Each
-    distinct word is encoded once and remembered, and words of Latin letters
-    skip the tokenizer's text preparation, which leaves them as they are.
-    """
-    import json
-    import os
-    import re
-    from array import array
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    import pyarrow.compute as pc
-    import tokenizers
-
-    tokenizer = tokenizers.Tokenizer.from_str(model)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    as_bytes = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
-    between_spaces = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, as_bytes]}
-    bare = {"normalizer": None, "pre_tokenizer": between_spaces, "post_processor": None, "added_tokens": []}
-    plain = tokenizers.Tokenizer.from_str(json.dumps(json.loads(model) | bare))
-    vocabulary = plain.get_vocab()
-    closes = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that end a word
-    closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-    simple = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)").fullmatch
-    known: dict[str, bytes] = {}
-    stems: dict[str, bytes] = {"": b""}
-
-    def learn(words):
-        """Encode prepared words many at a time and tell them apart by the ids that end a word."""
-        for at in range(0, len(words), 5000):
-            part = words[at : at + 5000]
-            ids = np.array(plain.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, np.uint32)
-            ends = (np.flatnonzero(closes[ids]) + 1) * 4
-            if len(ends) != len(part):
-                raise ValueError("the tokenizer must mark where words end")
-            data = ids.tobytes()
-            stems.update(zip(part, (data[i:j] for i, j in zip([0, *ends[:-1].tolist()], ends.tolist()))))
-
-    def encode_whole(words):
-        for word, e in zip(words, tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            known[word] = array("I", e.ids).tobytes()
-
-    learn(["aé", "bc", "?!"])
-    encode_whole(["Aé bc?!"])
-    if known.pop("Aé bc?!") != stems["aé"] + stems["bc"] + stems["?!"]:
-        raise ValueError("the tokenizer must split at white space and punctuation and ignore letter case")
-
-    def remember(words):
-        split = [(w, m[1].lower(), m[2]) for w, m in zip(words, map(simple, words)) if m]
-        learn(list({part for _, *parts in split for part in parts if part not in stems}))
-        known.update([(w, stems[stem] + stems[sign]) for w, stem, sign in split])
-        encode_whole([w for w in words if w not in known])
-
-    def encode(texts):
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        new = [w for w in distinct if w not in known]
-        if len(known) + len(new) > CACHED_WORDS:
-            known.clear()
-            stems.clear()
-            stems[""] = b""
-            new = distinct
-        remember(new)
-        ids = [known[w] for w in distinct]
-        flat = np.frombuffer(b"".join(ids), np.uint32)
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        codes = coded.indices.to_numpy(zero_copy_only=False)
-        lengths = sizes[codes]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        starts = (np.cumsum(sizes) - sizes)[codes] - ends[:-1]
-        out = flat[np.repeat(starts, lengths) + np.arange(ends[-1])]
-        return out, np.diff(ends[words.offsets.to_numpy() - words.offsets[0].as_py()])
-
-    return encode
-
-
-def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2, capacity: int = 4096) -> DataFrame:
-    """Token ids of every document, closed by ``end_id``, in pieces of at most ``capacity``.
-
-    Returns ``doc_id, start, length, ids, doc_tokens``, with ``ids`` as
-    little-endian unsigned 32-bit integers. A null or empty text is the one
-    id ``end_id``; repeated rows are cut each on their own; other columns are
-    ignored.
-    """
-    model = read_bytes(tokenizer_file).decode()
-
-    def run(batches):
-        import pyarrow as pa
-
-        encode = _word_encoder(model)
-        for batch in batches:
-            for part in in_steps(batch, BYTES_PER_STEP):
-                words, counts = encode(part.column("text"))
-                totals = counts + 1
-                ends = np.cumsum(totals)
-                ids = np.full(ends[-1], end_id, "<u4")
-                keep = np.ones(len(ids), bool)
-                keep[ends - 1] = False
-                ids[keep] = words
-                pieces = -(-totals // capacity)
-                doc = np.repeat(np.arange(len(totals)), pieces)
-                start = (np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * capacity
-                length = np.minimum(capacity, totals[doc] - start)
-                offsets = np.concatenate([[0], np.cumsum(length)]).astype(np.int32) * 4
-                data = pa.Array.from_buffers(
-                    pa.binary(), len(doc), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(ids.tobytes())]
-                )
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(doc)), pa.array(start), pa.array(length), data, pa.array(totals[doc])],
-                    ["doc_id", "start", "length", "ids", "doc_tokens"],
-                )
-
-    return docs.select(F.col("doc_id").cast("long"), text_of().alias("text")).mapInArrow(run, PIECES_SCHEMA)
-
-
 def length_classes(counts: dict[int, int], limit: int = MAX_CLASSES) -> np.ndarray:
     """Upper ends of at most ``limit`` length classes that waste few tokens when lengths are rounded up."""
     lengths = np.array(sorted(counts, reverse=True), np.int64)
