@@ -20,10 +20,11 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer, StringIndexerModel, Word2Vec
+from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer, StringIndexerModel, Word2Vec
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textsift.functions.text import FULL_WIDTH_CHARS, HALF_WIDTH_CHARS
 from textsift.session import path_exists
 
 
@@ -162,6 +163,16 @@ def bounded_sample(rows: DataFrame, max_rows: int, buckets: int = 1000) -> DataF
     return rows.where(bucket.isin(picked))
 
 
+def message_rows(rows: DataFrame, config: ClassifierConfig) -> DataFrame:
+    """``rows`` with a null message as an empty one."""
+    return rows.withColumn(config.tokens_col, F.coalesce(F.col(config.tokens_col), F.array().cast("array<string>")))
+
+
+def label_decoder(labels: StringIndexerModel) -> IndexToString:
+    """The stage that turns predicted indices back into labels."""
+    return IndexToString(inputCol="prediction", outputCol="predictedLabel", labels=list(labels.labels))
+
+
 def fit_classifier(corpus: DataFrame, config: ClassifierConfig = ClassifierConfig(), train_filter=None) -> PipelineModel:
     """Fit the four-stage classifier.
 
@@ -172,10 +183,7 @@ def fit_classifier(corpus: DataFrame, config: ClassifierConfig = ClassifierConfi
     labels = fit_label_index(corpus, config.label_col)
     training = corpus if train_filter is None else corpus.where(train_filter)
     training = bounded_sample(training, config.max_training_rows)
-    training = training.select(
-        config.label_col,
-        F.coalesce(F.col(config.tokens_col), F.array().cast("array<string>")).alias(config.tokens_col),
-    )
+    training = message_rows(training, config).select(config.label_col, config.tokens_col)
     w2v = fit_word_vectors(training, config)
     featurised = labels.transform(w2v.transform(training)).select("features", "indexedLabel", config.tokens_col)
     featurised = spread(featurised).persist(StorageLevel.MEMORY_AND_DISK)
@@ -183,8 +191,21 @@ def fit_classifier(corpus: DataFrame, config: ClassifierConfig = ClassifierConfi
         mlp = fit_network(featurised, config.vector_size, len(labels.labels), config)
     finally:
         featurised.unpersist()
-    decoder = IndexToString(inputCol="prediction", outputCol="predictedLabel", labels=list(labels.labels))
-    return PipelineModel(stages=[labels, w2v, mlp, decoder])
+    return PipelineModel(stages=[labels, w2v, mlp, label_decoder(labels)])
+
+
+def width_stage(tokens_col: str = "message") -> SQLTransformer:
+    """A model stage that turns full-width characters of a message into half-width ones and cuts its tokens anew.
+
+    As a stage it is saved with the model, so scoring cannot forget it.
+    """
+    literal = lambda text: "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    text = f"translate(array_join({tokens_col}, ' '), {literal(FULL_WIDTH_CHARS)}, {literal(HALF_WIDTH_CHARS)})"
+    blank = f"size({tokens_col}) = 0 OR (_text <> '' AND rtrim(_text) = '')"
+    tokens = f"CASE WHEN {blank} THEN CAST(array() AS array<string>) ELSE split(rtrim(_text), ' ', -1) END"
+    return SQLTransformer(
+        statement=f"SELECT * EXCEPT ({tokens_col}, _text), {tokens} AS {tokens_col} FROM (SELECT *, {text} AS _text FROM __THIS__)"
+    )
 
 
 def predict(model: PipelineModel, messages: DataFrame, tokens_col: str = "message") -> DataFrame:
@@ -221,6 +242,11 @@ def is_published(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/published/_SUCCESS")
 
 
+def has_model(spark: SparkSession, path: str) -> bool:
+    """Whether :func:`load_model` finds a model at ``path``."""
+    return is_published(spark, path) or path_exists(spark, f"{path}/metadata")
+
+
 def load_model(path: str) -> PipelineModel:
     """The model last published under ``path``, or the one saved at ``path`` itself."""
     spark = SparkSession.active()
@@ -231,7 +257,8 @@ def load_model(path: str) -> PipelineModel:
 
 
 def model_labels(model: PipelineModel) -> list[str]:
-    return list(model.stages[0].labels)
+    """The labels a model can predict, by index."""
+    return list(model.stages[-1].getLabels())
 
 
 def accuracy_of(scored: DataFrame, label_col: str = "label") -> tuple[int, int]:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from textsift.operators.classifier import (
     is_published,
     save_model,
     spread,
+    width_stage,
 )
 from textsift.operators.parsing import labelled_corpus, malformed_lines
 from textsift.operators.vectors import embed
@@ -47,19 +49,25 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labelled_lines")
 
 
-def _metric_row(spark: SparkSession, model_id: int, accuracy: float | None) -> DataFrame:
+def metric_row(spark: SparkSession, model_id: int, accuracy: float | None) -> DataFrame:
+    """One row of the model-metric table."""
     return spark.createDataFrame([(int(model_id), accuracy, "0")], METRIC_SCHEMA)
 
 
-def train_and_evaluate(labelled_lines: DataFrame, config: ClassifierConfig, seed: int = 1234):
-    """Fit on the training side; return ``(model, held_out_rows, correct)``."""
-    corpus = labelled_corpus(labelled_lines).persist(StorageLevel.MEMORY_AND_DISK)
+def train_and_evaluate(labelled_lines: DataFrame, config: ClassifierConfig, seed: int = 1234, half_width: bool = False):
+    """Fit on the training side; return ``(model, held_out_rows, correct)``.
+
+    With ``half_width`` the model's first stage turns full-width characters of
+    every message into half-width ones, in training and in scoring.
+    """
+    first = PipelineModel(stages=[width_stage()] if half_width else [])
+    corpus = first.transform(labelled_corpus(labelled_lines)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = fit_classifier(corpus, config, train_filter=~held_out("value", seed))
         n, hits = accuracy_of(predict(model, test_side(corpus, seed)))
     finally:
         corpus.unpersist()
-    return model, n, hits
+    return PipelineModel(stages=first.stages + model.stages), n, hits
 
 
 def train_and_publish_model(
@@ -69,18 +77,20 @@ def train_and_publish_model(
     metrics_target=None,
     quarantine_path: str | None = None,
     config: ClassifierConfig = ClassifierConfig(),
+    half_width: bool = False,
 ) -> DataFrame:
     """Train, publish to ``model_path`` (replacing an earlier model) and record accuracy.
 
     Returns the metric row ``model_id, accuracy, status``; malformed lines
-    are written to ``quarantine_path`` when given.
+    are written to ``quarantine_path`` when given. With ``half_width`` full-
+    and half-width spellings of a line are the same to the model.
     """
     spark = labelled_lines.sparkSession
     if quarantine_path:
         malformed_lines(labelled_lines).write.mode("errorifexists").parquet(quarantine_path)
-    model, n, hits = train_and_evaluate(labelled_lines, config)
+    model, n, hits = train_and_evaluate(labelled_lines, config, half_width=half_width)
     save_model(model, model_path)
-    row = _metric_row(spark, model_id, hits / n if n else None)
+    row = metric_row(spark, model_id, hits / n if n else None)
     if metrics_target is not None:
         append_rows(row, metrics_target)
     return row
@@ -135,7 +145,7 @@ def publish_versioned_model(
     model.write().save(path)
     accuracy = hits / n if n else None
     if metrics_target is not None:
-        append_rows(_metric_row(spark, model_id, accuracy), metrics_target)
+        append_rows(metric_row(spark, model_id, accuracy), metrics_target)
     return spark.createDataFrame(
         [(int(model_id), path, accuracy, "0")], "model_id BIGINT, model_path STRING, accuracy DOUBLE, status STRING"
     )
@@ -163,7 +173,7 @@ def evaluate_saved_model(labelled_lines: DataFrame, model_path: str, model_id: i
     n, hits = accuracy_of(predict(load_model(model_path), test))
     accuracy = hits / n if n else None
     if metrics_target is not None:
-        append_rows(_metric_row(spark, model_id, accuracy), metrics_target)
+        append_rows(metric_row(spark, model_id, accuracy), metrics_target)
     return spark.createDataFrame(
         [(int(model_id), n, hits, accuracy, "0")],
         "model_id BIGINT, held_out BIGINT, correct BIGINT, accuracy DOUBLE, status STRING",
@@ -202,8 +212,6 @@ def model_roundtrip_differences(
     The model is saved to ``model_path`` (which must be new) and read back
     through a new session before scoring every distinct log line with both.
     """
-    from pyspark.ml import PipelineModel
-
     from textsift.operators.parsing import scoring_messages
 
     model, _, _ = train_and_evaluate(labelled_lines, config)

@@ -13,6 +13,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textsift.session import path_exists
+
 
 @dataclass(frozen=True)
 class JdbcTable:
@@ -54,6 +56,15 @@ def append_rows(df: DataFrame, target, columns: list[str] | None = None) -> None
         out.write.mode("append").parquet(target)
 
 
+def has_rows(spark, target) -> bool:
+    """Whether :func:`read_rows` finds the table; a database table is taken to be there."""
+    if isinstance(target, JdbcTable):
+        return True
+    if isinstance(target, CatalogTable):
+        return spark.catalog.tableExists(target.name)
+    return path_exists(spark, target)
+
+
 def read_rows(spark, target) -> DataFrame:
     """Read back a table written by :func:`append_rows`."""
     if isinstance(target, JdbcTable):
