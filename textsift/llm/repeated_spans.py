@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from textsift.llm.common import documents_of, in_steps, stored, text_of
 
-GRAM = 32  # bytes hashed for an anchor
 BYTES_PER_STEP = 2 << 20
 SHARD_BYTES = 2 << 20
 PARTS = 8  # ranges into which a range of starts is split
@@ -34,6 +33,11 @@ FILTER_BITS = 26  # the filter of repeated anchors takes 2**FILTER_BITS bits; er
 MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)
 
 
+def anchor_size(length: int) -> int:
+    """Bytes hashed for an anchor: 32, doubled up to a third of ``length``. Long anchors seldom stand in different passages."""
+    return 32 << max(0, (length // 96).bit_length() - 1)
+
+
 def anchors(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """First start, number of starts, anchor hash and bytes before the anchor of every run of strings that share one.
 
@@ -43,12 +47,16 @@ def anchors(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray
     if len(data) < length:
         return none
     eight = np.ndarray((len(data) - 7,), "<u8", data.tobytes(), strides=(1,))
-    grams = len(data) - GRAM + 1
-    h = np.zeros(grams, np.uint64)
+    size = 32
+    h = np.zeros(len(data) - size + 1, np.uint64)
     for i, mix in enumerate(MIX):
-        h = (h ^ eight[8 * i : 8 * i + grams]) * np.uint64(mix)
+        h = (h ^ eight[8 * i : 8 * i + len(h)]) * np.uint64(mix)
+        h ^= h >> np.uint64(29)
+    while size < anchor_size(length):  # the hash of twice as many bytes, from those of its halves
+        h = (h[:-size] ^ (h[size:] >> np.uint64(7))) * np.uint64(MIX[0])
         h ^= h >> np.uint64(29)
-    window = length - GRAM + 1
+        size *= 2
+    grams, window = len(h), length - size + 1
     # the hash's high bits and the place, so that the smallest is the leftmost of equal ones
     place = (h & ~np.uint64((1 << 32) - 1)) | np.arange(grams, dtype=np.uint64)
     rows = -(-grams // window)
@@ -204,7 +212,7 @@ def _parts(length: int, step: int):
     any of the context's strings in it covers, from ``low`` to ``high``.
     """
 
-    inner = step // PARTS
+    inner, farthest = step // PARTS, length - anchor_size(length)
 
     def run(batches):
         import pyarrow as pa
@@ -216,7 +224,7 @@ def _parts(length: int, step: int):
         for batch in batches:
             rows = []
             for anchor, before, digest, context, ranges in zip(*(batch.column(c).to_pylist() for c in names)):
-                zero = length - GRAM - before
+                zero = farthest - before
                 stop = zero + len(context) - length + 1
                 for first in (x for r in ranges for x in range(r, r + step, inner)):
                     end = first + inner
@@ -243,7 +251,7 @@ def _counted_spans(different: DataFrame, length: int) -> DataFrame:
     """
     different = stored(different, "contexts")
     step, found = PARTS, None
-    while step < length - GRAM + 1:
+    while step < length - anchor_size(length) + 1:
         step *= PARTS
     open_ = different.withColumn("ranges", F.array(F.lit(0)))
     while True:
@@ -292,6 +300,7 @@ def repeated_spans(keyed: DataFrame, length: int = 400, shard_bytes: int = SHARD
     partly = small.mapInArrow(_shard_spans(length), "anchor BIGINT, digest BINARY, low BIGINT, high BIGINT")
     if large is not None:
         partly = partly.union(_counted_spans(large, length))
+    partly = stored(partly, "spans")
     known = copies.where("n > 1").select("anchor", "digest", F.lit(0).cast("long").alias("low"), F.col("size").cast("long").alias("high"))
     single = partly.join(copies.where("n = 1").select("anchor", "digest"), ["anchor", "digest"], "left_semi")
     placed = contexts.select("key", "start", "anchor", "digest").join(known.union(single), ["anchor", "digest"])
