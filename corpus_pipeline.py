@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from textsift.llm.common import documents_of, stored, tokenizer_path
 from textsift.llm.decontaminate import drop_leaked
 from textsift.llm.packing import pack_documents
-from textsift.llm.pii import replace_personal_data
+from textsift.llm.pii import new_key, replace_personal_data
 from textsift.llm.simhash import drop_near_duplicates
 from textsift.llm.toxicity import fit_toxicity, toxicity_score
 
@@ -34,9 +34,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return drop_leaked(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
 
-def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str, key: bytes = b"change me") -> DataFrame:
-    """Replace personal data by surrogates and bring the length column up to date."""
-    return replace_personal_data(docs, key).withColumn("n_chars", F.char_length("text").cast("long"))
+def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str, key: bytes | None = None) -> DataFrame:
+    """Replace personal data by surrogates, with a key of this run's own if none is given, and update the length column."""
+    return replace_personal_data(docs, key or new_key()).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

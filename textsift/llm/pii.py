@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -184,8 +185,16 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     return docs.withColumn("text", without_personal_data("text", key))
 
 
-def run_replace_personal_data(spark: SparkSession, data_dir: str, key: bytes = b"change me") -> DataFrame:
-    """Every document's text without personal data, and whether anything was replaced."""
-    docs = documents_of(spark, data_dir)
+def new_key() -> bytes:
+    """A random key. Whoever knows a key can undo its surrogates, so none is written down here."""
+    return secrets.token_bytes(32)
+
+
+def run_replace_personal_data(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
+    """Every document's text without personal data, and whether anything was replaced.
+
+    Give the same ``key`` to get the same surrogates in several runs; without one a run has its own.
+    """
+    docs, key = documents_of(spark, data_dir), key or new_key()
     replaced = docs.select("doc_id", F.col("text").alias("before"), without_personal_data("text", key).alias("text"))
     return replaced.select("doc_id", "text", F.coalesce(F.col("text") != F.col("before"), F.lit(False)).alias("changed"))
