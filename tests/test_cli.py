@@ -3,6 +3,7 @@
 import random
 
 from textsift.__main__ import main
+from textsift.sinks.tables import VersionedTable, read_rows
 
 
 def _write(path, lines):
@@ -40,6 +41,14 @@ def test_train_run_and_segment(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "q")).count() == 1
     alerts = str(tmp_path / "alerts")
     assert main(["run", log_file, "9", "--model", model, "--alerts", alerts]) == 0
+    exported = ["--export", str(tmp_path / "exports"), "--registry", "versions:" + str(tmp_path / "registry")]
+    assert main(["run", log_file, "9", "--model", model, "--alerts", "versions:" + alerts + "2", *exported]) == 0
+    assert read_rows(spark, VersionedTable(alerts + "2")).count() == spark.read.parquet(alerts).count()
+    path = read_rows(spark, VersionedTable(str(tmp_path / "registry"))).first().output_path
+    assert spark.read.text(path).count() == spark.read.parquet(alerts).count()
+    versions = tmp_path / "versions"
+    assert main(["train", data, "7", "--versions", str(versions), "--half-width"]) == 0
+    assert [p.name.split("_")[2] for p in versions.iterdir()] == ["7"]
     rows = spark.read.parquet(alerts).collect()
     assert {r.job_id for r in rows} == {9}
     assert len(rows) >= 15 and all(r.job_log_line.startswith("[bad") for r in rows)

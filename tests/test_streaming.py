@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir, normalise
 from textsift.functions import floor_time, stand_in_flag
 from textsift.plans import logs, segmentation
+from textsift.sinks.tables import VersionedTable, read_rows
 from textsift.sources.tables import CN_TEXTS_SCHEMA, LOG_LINES_SCHEMA, distinct_lines, read_table
 from textsift.streaming import jobs
 
@@ -115,8 +116,9 @@ def test_score_stream_equals_batch(spark, tmp_path):
     training.train_and_publish_model(flag_labelled_corpus(spark, d), 1, model, config=cfg)
 
     def start(source, out, cp):
-        return jobs.start_score_log_lines(source, model, out, cp)
+        return jobs.start_score_log_lines(source, model, out, cp, alerts)
 
+    alerts = VersionedTable(str(tmp_path / "alerts"))
     d, out = _run_in_two_goes(spark, tmp_path, "log_lines", LOG_LINES_SCHEMA, "received_at", start)
     got = spark.read.parquet(out).select("line_id", "job_id", "job_log_line", "feedback_status")
     flagged = scoring.flagged_lines(read_table(spark, d, "log_lines"), model)
@@ -125,6 +127,9 @@ def test_score_stream_equals_batch(spark, tmp_path):
     want = flagged.select("line_id", "job_id", alert_line("tokens").alias("job_log_line"), F.lit(0).alias("f"))
     assert got.count() > 0
     assert normalise(got.collect()) == normalise(want.collect())
+    assert normalise(read_rows(spark, alerts).select("job_id", "job_log_line").collect()) == normalise(
+        want.select("job_id", "job_log_line").collect()
+    )
 
 
 def test_segment_stream_with_large_word_lists(spark, tmp_path, monkeypatch):

@@ -1,9 +1,9 @@
 """Alert records and the alert table: rendering, appending, merging and review state.
 
 An alert row is ``job_id, job_log_line, time_stamp, feedback_status``; the
-line is stored as its tokens joined by ', ' inside brackets. Alert tables
-are Parquet folders (or JDBC tables) that jobs only ever append to or
-rewrite as a whole new folder, so a reader never sees half a write.
+line is stored as its tokens joined by ', ' inside brackets. Jobs that only
+append take any table; those that replace rows need a versioned one, so that
+a reader never sees half a write.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from textsift.functions import alert_line, stand_in_flag, tokenize
 from textsift.plans.sql_common import DISTINCT_LOG_LINES_SQL, sql_tokens
 from textsift.session import fresh_folder
-from textsift.sinks.tables import append_rows
+from textsift.sinks.tables import VersionedTable, append_rows, read_rows, replace_rows
 from textsift.sources.tables import distinct_lines, read_table
 
 ALERT_COLUMNS = ["job_id", "job_log_line", "time_stamp", "feedback_status"]
@@ -156,15 +156,22 @@ def dedupe_alerts(job_alerts: DataFrame) -> DataFrame:
     )
 
 
-def replace_with_deduped(job_alerts: DataFrame, new_table: str) -> DataFrame:
-    """Write the collapsed alert table as a new folder (committed whole) and read it back."""
-    dedupe_alerts(job_alerts).write.mode("errorifexists").parquet(new_table)
-    return job_alerts.sparkSession.read.parquet(new_table)
+def replace_with_deduped(alert_table: VersionedTable, spark: SparkSession) -> DataFrame:
+    """Replace the alert table by its collapsed rows; readers see all old rows or all new ones."""
+    replace_rows(dedupe_alerts(read_rows(spark, alert_table)), alert_table)
+    return read_rows(spark, alert_table)
+
+
+def _table_of(job_alerts: DataFrame) -> VersionedTable:
+    """A new alert table that holds the rows of ``job_alerts``."""
+    table = VersionedTable(fresh_folder(job_alerts.sparkSession, "alert_table"))
+    append_rows(job_alerts, table, ALERT_COLUMNS)
+    return table
 
 
 def run_dedupe_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per (job, line), the first raising, with its copy count; reads its tables from ``data_dir``."""
-    return replace_with_deduped(read_table(spark, data_dir, "job_alerts"), fresh_folder(spark, "alert_table"))
+    return replace_with_deduped(_table_of(read_table(spark, data_dir, "job_alerts")), spark)
 
 
 DEDUPE_ALERTS_SQL = """
@@ -199,17 +206,18 @@ def merge_alerts(job_alerts: DataFrame, new_alerts: DataFrame, run_time: dt.date
     return job_alerts.select(*ALERT_COLUMNS).unionByName(fresh)
 
 
-def write_merged_alerts(job_alerts: DataFrame, new_alerts: DataFrame, run_time: dt.datetime, path: str) -> DataFrame:
-    """Write the merged table as one new folder, committed as a whole, and read it back."""
-    merge_alerts(job_alerts, new_alerts, run_time).write.mode("errorifexists").parquet(path)
-    return job_alerts.sparkSession.read.parquet(path)
+def merge_into_table(alert_table: VersionedTable, new_alerts: DataFrame, run_time: dt.datetime) -> DataFrame:
+    """Merge a run's alerts into the alert table in one step; readers see it before or after the merge."""
+    spark = new_alerts.sparkSession
+    replace_rows(merge_alerts(read_rows(spark, alert_table), new_alerts, run_time), alert_table)
+    return read_rows(spark, alert_table)
 
 
 def run_merge_alerts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert table after merging a run on (job, line); reads its tables from ``data_dir``."""
-    alerts = read_table(spark, data_dir, "job_alerts")
+    table = _table_of(read_table(spark, data_dir, "job_alerts"))
     new = alert_records(read_table(spark, data_dir, "log_lines"), FIXED_RUN_TIME)
-    return write_merged_alerts(alerts, new, FIXED_RUN_TIME, fresh_folder(spark, "alert_table"))
+    return merge_into_table(table, new, FIXED_RUN_TIME)
 
 
 MERGE_ALERTS_UPSERT_SQL = f"""

@@ -17,7 +17,7 @@ from textsift.operators.classifier import ClassifierConfig, load_model, save_mod
 from textsift.plans.alerts import ALERT_COLUMNS, FIXED_RUN_TIME, render_alerts, run_time_literal
 from textsift.plans.corpus import metrics_table
 from textsift.plans.jobs import dispatch_job_requests
-from textsift.plans.scoring import FLAGGED_LABEL, alert_table_path, flagged_lines
+from textsift.plans.scoring import FLAGGED_LABEL, flagged_lines, service_alert_table
 from textsift.plans.training import ensure_published_model, train_and_evaluate
 from textsift.session import fresh_folder, path_exists
 from textsift.sinks.tables import append_rows, has_rows, read_rows, write_csv
@@ -140,6 +140,6 @@ def run_run_queued_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         model,
         FIXED_RUN_TIME,
         fresh_folder(spark, "ledgers"),
-        alert_table_path(spark),
+        service_alert_table(spark),
         metrics_table(spark),
     )

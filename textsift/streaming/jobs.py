@@ -13,6 +13,7 @@ is available now has been processed.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from textsift.functions import alert_line, join_tokens, stand_in_flag, tokenize
 from textsift.operators.classifier import load_model, predict
+from textsift.plans.alerts import ALERT_COLUMNS
+from textsift.sinks.tables import VersionedTable, append_part
 
 FLAGGED_LABEL = "spam"
 
@@ -129,13 +132,13 @@ def start_windowed_counts_with_watermark(
 
 def scored_alerts(source: DataFrame, model_path: str, flagged_label: str = FLAGGED_LABEL) -> DataFrame:
     lines = dedup_lines(source).select(
-        "line_id", "job_id", tokenize(F.coalesce(F.col("value"), F.lit(""))).alias("message")
+        "line_id", "job_id", tokenize(F.coalesce(F.col("value"), F.lit(""))).alias("tokens")
     )
-    scored = predict(load_model(model_path), lines)
+    scored = predict(load_model(model_path), lines.withColumn("message", F.col("tokens")))
     return scored.where(F.col("predictedLabel") == flagged_label).select(
         "line_id",
         "job_id",
-        alert_line("message").alias("job_log_line"),
+        alert_line("tokens").alias("job_log_line"),
         F.current_timestamp().alias("time_stamp"),
         F.lit(0).cast("int").alias("feedback_status"),
     )
@@ -144,14 +147,29 @@ def scored_alerts(source: DataFrame, model_path: str, flagged_label: str = FLAGG
 def start_score_log_lines(
     source: DataFrame,
     model_path: str,
-    alert_path: str,
+    run_folder: str,
     checkpoint: str,
+    alert_table: VersionedTable | None = None,
     flagged_label: str = FLAGGED_LABEL,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Score each new line once and append its alert to the alert folder (exactly once)."""
+    """Score each new line once and append its alert to the alert table, exactly once.
+
+    Every micro-batch first goes to its own folder under ``run_folder``, with
+    the lines' ids, and from there to the table as a part named after the run
+    and the batch. A replayed batch replaces its folder and adds no part.
+    """
+    run = hashlib.sha1(run_folder.encode()).hexdigest()[:16]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{run_folder}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(folder)
+        if alert_table is not None:
+            rows = batch.sparkSession.read.schema(batch.schema).parquet(folder).select(*ALERT_COLUMNS)
+            append_part(rows, alert_table, f"stream-{run}-{batch_id}")
+
     alerts = scored_alerts(source, model_path, flagged_label)
-    return _writer(alerts, checkpoint, "append", available_now).format("parquet").start(alert_path)
+    return _writer(alerts, checkpoint, "append", available_now).foreachBatch(write).start()
 
 
 def start_segment_corpus(

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from textsift.plans.scoring import service_alert_table
 from textsift.plans.training import ensure_published_model
 from textsift.session import fresh_folder
 from textsift.sources.tables import CN_TEXTS_SCHEMA, LOG_LINES_SCHEMA, read_table, stream_table
@@ -52,7 +53,7 @@ def run_stream_score_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts from scoring lines as they arrive; reads its tables from ``data_dir``."""
     model = ensure_published_model(spark, data_dir)
     out, cp = _folders(spark, "alerts")
-    jobs.drain(jobs.start_score_log_lines(_log_stream(spark, data_dir), model, out, cp))
+    jobs.drain(jobs.start_score_log_lines(_log_stream(spark, data_dir), model, out, cp, service_alert_table(spark)))
     return spark.read.parquet(out).select("line_id", "job_id", "job_log_line", "feedback_status")
 
 
