@@ -66,16 +66,12 @@ LEXICON = ["数据", "数据库", "连接", "失败", "库连", "据库连接失
 def test_segmentation_matches_bruteforce(spark, texts):
     from segment_bruteforce import segment as brute
 
-    from textsift.operators.segment import segment, segment_by_join
+    from textsift.operators.segment import segment
 
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "line_id BIGINT, value STRING")
     lex = spark.createDataFrame([(w,) for w in LEXICON], "word STRING")
-    by_pattern = {r.line_id: list(r.words) for r in segment(df, "value", lex).collect()}
-    by_join = {r.line_id: list(r.words) for r in segment_by_join(df, "value", lex).collect()}
-    for i, t in enumerate(texts):
-        want = brute(t, LEXICON)
-        assert by_pattern[i] == want
-        assert by_join[i] == want
+    got = {r.line_id: list(r.words) for r in segment(df, "value", lex).collect()}
+    assert got == {i: brute(t, LEXICON) for i, t in enumerate(texts)}
 
 
 @settings(max_examples=5, deadline=None)

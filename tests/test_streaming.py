@@ -133,10 +133,8 @@ def test_score_stream_equals_batch(spark, tmp_path):
 
 
 def test_segment_stream_with_large_word_lists(spark, tmp_path, monkeypatch):
-    from textsift.operators import segment as seg_ops
     from textsift.operators import words as word_ops
 
-    monkeypatch.setattr(seg_ops, "MAX_PATTERN_WORDS", 0)
     monkeypatch.setattr(word_ops, "MAX_INLINE_WORDS", 0)
     d = data_dir("odd")
     lex = read_table(spark, d, "lexicon")
@@ -179,13 +177,10 @@ def test_stream_table_reads_file_and_folder_tables(spark, tmp_path):
     assert spark.read.parquet(out2).count() == want
 
 
-def test_segment_stream_survives_a_lexicon_that_outgrows_the_pattern(spark, tmp_path, monkeypatch):
-    from textsift.operators import segment as seg_ops
-
+def test_segment_stream_survives_a_lexicon_that_grows(spark, tmp_path):
     d = data_dir("odd")
     stop = read_table(spark, d, "stop_words")
     lexicons = iter([read_table(spark, d, "lexicon").limit(50), read_table(spark, d, "lexicon")])
-    monkeypatch.setattr(seg_ops, "MAX_PATTERN_WORDS", 60)
 
     def start(source, out, cp):
         return jobs.start_segment_corpus(source, next(lexicons), stop, out, cp)
