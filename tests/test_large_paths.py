@@ -34,9 +34,35 @@ def test_embedding_with_a_shuffled_vector_table(spark, monkeypatch):
 def test_nearest_words_in_blocks(spark, monkeypatch):
     vecs = read_table(spark, data_dir("odd"), "word_vectors")
     whole = normalise(similarity.nearest_words(vecs, k=5).collect())
-    # blocks of 100 words: the candidates are scored in ten separate broadcasts
-    monkeypatch.setattr(similarity, "MAX_BROADCAST_VALUES", 100 * 32)
+    # blocks of 100 words, which meet in a hundred groups
+    monkeypatch.setattr(similarity, "WORDS_PER_BLOCK", 100)
+    monkeypatch.setattr(similarity, "QUERIES_PER_STEP", 30)
     blocked = normalise(similarity.nearest_words(vecs, k=5).collect())
     assert len(whole) == len(blocked)
     for a, b in zip(whole, blocked):
         assert a[:3] == b[:3] and abs(a[3] - b[3]) < 1e-12
+
+
+def test_near_duplicates_of_made_up_lines_with_a_word_in_all_of_them(spark):
+    import random
+
+    rng = random.Random(4)
+    texts = []
+    for _ in range(60):  # made-up lines and copies with a few words changed, moved or repeated
+        words = ["all", *(f"w{rng.randrange(400)}" for _ in range(rng.randint(2, 30)))]
+        texts.append(" ".join(words))
+        for _ in range(4):
+            words[rng.randrange(1, len(words))] = f"w{rng.randrange(400)}"
+            texts.append(" ".join(words))
+        texts.append(" ".join(reversed(words)) + " " + words[0])
+    texts += ["all", "all of", "all of  it", "all of it", "all of it", ""]
+    sets = [set(t.split(" ")) - {""} for t in texts]
+    want = {
+        (i, j): len(a & b) / len(a | b)
+        for j, b in enumerate(sets) for i, a in enumerate(sets[:j])
+        if min(len(a), len(b)) >= 3 and texts[i] != texts[j] and len(a & b) >= 0.8 * len(a | b)
+    }
+    df = spark.createDataFrame([(i, t, t.split(" ")) for i, t in enumerate(texts)], "id INT, text STRING, words ARRAY<STRING>")
+    rows = similarity.near_duplicate_pairs(df, "id", "text", "words").collect()
+    got = {(r.id_a, r.id_b): r.jaccard for r in rows}
+    assert len(rows) == len(got) and got.items() <= want.items() and len(got) >= 0.9 * len(want) > 100
