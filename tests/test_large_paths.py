@@ -1,18 +1,17 @@
 """The paths taken when a side is too large to broadcast give the same results."""
 
 from conftest import data_dir, normalise
-from textsift.operators import similarity, vectors
+from textsift.operators import similarity
 from textsift.plans import features
 from textsift.sources.tables import read_table
 
 
-def test_embedding_with_a_shuffled_vector_table(spark, monkeypatch):
+def test_embedding_with_a_shuffled_vector_table(spark):
     d = data_dir("odd")
     lines = read_table(spark, d, "log_lines")
     vecs = read_table(spark, d, "word_vectors")
     small = {r.line_id: list(r.features) for r in features.embed_messages(lines, vecs).collect()}
-    monkeypatch.setattr(vectors, "MAX_BROADCAST_VALUES", 0)
-    # also keep Spark from broadcasting the small test table on its own
+    # keep Spark from broadcasting the small test table
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         df = features.embed_messages(lines, vecs)

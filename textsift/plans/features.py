@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from textsift.functions import is_well_formed, message_of, tokenize
 from textsift.operators.similarity import near_duplicate_pairs, nearest_words
 from textsift.operators.sketches import heavy_hitters
-from textsift.operators.vectors import argmax, embed, forward, softmax, vector_table_size
+from textsift.operators.vectors import argmax, embed, forward, softmax
 from textsift.plans.logs import line_tokens
 from textsift.plans.sql_common import DISTINCT_LOG_LINES_SQL, LABELLED_CORPUS_SQL, sql_tokens
 from textsift.session import checkpoint_root
@@ -52,10 +52,7 @@ FROM l LEFT JOIN y ON l.line_id = y.line_id
 
 def out_of_vocabulary_share(log_lines: DataFrame, word_vectors: DataFrame) -> DataFrame:
     """``job_id, tokens, unknown_tokens, share`` per job: tokens without a word vector."""
-    n_words, _ = vector_table_size(word_vectors)
     known = word_vectors.select(F.col("word").alias("tok"), F.lit(True).alias("known")).distinct()
-    if n_words <= 5_000_000:
-        known = F.broadcast(known)
     exploded = line_tokens(log_lines, "job_id").select("job_id", F.explode_outer("tokens").alias("tok"))
     per_job = exploded.join(known, "tok", "left").groupBy("job_id").agg(
         F.count("tok").alias("tokens"),
@@ -198,7 +195,7 @@ def approx_distinct_tokens_per_job(log_lines: DataFrame, rsd: float = 0.01, exac
     approx = approx.checkpoint(eager=True)
     small = approx.where(F.col("estimate") <= exact_below).select("job_id")
     exact = (
-        tokens.join(F.broadcast(small) if small.count() <= 100_000 else small, "job_id")
+        tokens.join(small, "job_id")
         .where(F.col("token").isNotNull())
         .select("job_id", "token")
         .distinct()
