@@ -1,15 +1,16 @@
 """Toxicity scores from two Kneser-Ney word models, one per class.
 
-A text is compared under a model of toxic and a model of ordinary text. Each
-model follows Kneser and Ney: a word's probability comes from the number of
-different contexts it follows in its class, less a discount, so that copies
-of one text add nothing. What the discount frees goes to counts over the whole
-corpus that both classes share, so that rare words say nothing about the class.
-
-Texts of any length are compared by the log-likelihood ratio per word of the
-``TELLING`` different words that speak most for toxicity: a few insults count
-alike in a short and in a long text. A logistic curve, fitted on labelled
-texts left out of the counts, turns that evidence into a score from 0 to 1.
+Every word of a text is compared under a model of toxic and a model of
+ordinary text. Each model follows Kneser and Ney: a word's own probability
+comes from the number of different words it follows in its class, less a
+discount, so that copies of one text add nothing. What the discount frees goes
+to counts over the whole corpus that both classes share. The discount takes
+off what those shared counts already explain, so that rare expressions and the
+words of a chance topic say nothing about the class.
+
+The score rests on the difference of the two log-likelihoods of the whole
+text, divided by its length. A logistic curve, fitted on labelled texts left
+out of the counts, turns it into a number from 0 to 1.
 """
 
 from __future__ import annotations
@@ -18,25 +19,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsift.llm.common import documents_of, in_steps, stored, text_of
 
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~…“”„‘’«»¡¿—–"
-TELLING = 2  # words a text is judged by
-BEGINNING = 5  # letters by which rare words are grouped
+WHITE_SPACE = r"[ \t\n\x0B\f\r]+"
+CLASSES = ("ordinary", "toxic")  # by label
 BYTES_PER_STEP = 4 << 20  # text looked at together within a task
-CONTEXTS = 1024  # groups of contexts outside the vocabulary
 
 
 @dataclass
 class ToxicityModel:
-    """Class-conditional word probabilities, small enough to travel with every task.
+    """The words on which the two classes differ, small enough to travel with every task.
 
-    A rare word is represented by how it begins, and word number 0 stands for
-    what is left outside ``words``. ``ratio`` is each word's log-likelihood
-    under the toxic model less that under the ordinary one.
+    ``ratio`` is each word's log-likelihood under the toxic model less that
+    under the ordinary one; entry 0 stands for all words outside ``words``,
+    which both models know from the shared counts only.
     """
 
     words: list[str]
@@ -45,111 +45,78 @@ class ToxicityModel:
     intercept: float = 0.0
 
     def evidence(self, texts) -> np.ndarray:
-        """The mean log ratio of each text's most telling words; 0 for a text with none."""
+        """Each text's log-likelihood ratio per hundred words; 0 for a text without words."""
         steps = in_steps(pa.RecordBatch.from_arrays([texts], ["text"]), BYTES_PER_STEP)
         return np.concatenate([np.zeros(0), *(self._evidence(step.column("text")) for step in steps)])
 
     def _evidence(self, texts) -> np.ndarray:
-        lengths, _, word = word_numbers(texts, self.words)
-        doc = np.repeat(np.arange(len(lengths)), lengths)
-        some = self.ratio[word] > 0
-        doc, word = np.divmod(np.unique(doc[some] * len(self.words) + word[some]), len(self.words))
-        ratio = self.ratio[word]
-        order = np.lexsort((-ratio, doc))
-        doc, ratio = doc[order], ratio[order]
-        top = np.arange(len(doc)) - np.searchsorted(doc, doc) < TELLING
-        return np.bincount(doc[top], ratio[top], len(lengths)) / TELLING
+        import pyarrow.compute as pc
+
+        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        coded = split.flatten().dictionary_encode()
+        distinct = pc.utf8_trim(pc.utf8_lower(coded.dictionary), PUNCTUATION)
+        number = pc.fill_null(pc.index_in(distinct, pa.array(self.words, distinct.type)), 0)
+        is_word = pc.not_equal(distinct, "").to_numpy(zero_copy_only=False)
+        codes = coded.indices.to_numpy(zero_copy_only=False)
+        doc = np.repeat(np.arange(len(split)), np.diff(split.offsets.to_numpy()))
+        ratio = np.where(is_word, self.ratio[number.to_numpy(zero_copy_only=False)], 0.0)
+        n = np.bincount(doc, is_word[codes], len(split))
+        return 100 * np.bincount(doc, ratio[codes], len(split)) / np.maximum(n, 1)
 
     def score(self, texts) -> np.ndarray:
         """Probability-like toxicity of each text."""
         return 1 / (1 + np.exp(-np.clip(self.slope * self.evidence(texts) + self.intercept, -40, 40)))
 
 
-def word_numbers(texts, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words per text, and for each word the number of the word before it and its own.
-
-    A context outside the vocabulary falls into one of ``CONTEXTS`` groups
-    numbered after the vocabulary; the first word of a text has context 0.
-    """
-    import zlib
-
-    import pyarrow.compute as pc
-
-    split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-    coded = split.flatten().dictionary_encode()
-    distinct = pc.utf8_trim(pc.utf8_lower(coded.dictionary), PUNCTUATION)
-    known = pa.array(words, distinct.type)
-    beginning = pc.binary_join_element_wise(pc.utf8_slice_codeunits(distinct, 0, BEGINNING), "*", "")
-    number = pc.coalesce(pc.index_in(distinct, known), pc.index_in(beginning, known), pa.scalar(0, pa.int32()))
-    number = number.to_numpy(zero_copy_only=False).astype(np.int64)
-    number[pc.equal(distinct, "").to_numpy(zero_copy_only=False)] = 0
-    context = number.copy()
-    for i in np.flatnonzero(number == 0):
-        context[i] = len(words) + zlib.crc32(distinct[i].as_py().encode()) % CONTEXTS
-    codes = coded.indices.to_numpy(zero_copy_only=False)
-    offsets = split.offsets.to_numpy() - split.offsets[0].as_py()
-    before = np.concatenate([[0], context[codes[:-1]]]) if len(codes) else np.zeros(0, np.int64)
-    before[offsets[:-1][np.diff(offsets) > 0]] = 0
-    return np.diff(offsets).astype(np.int64), before, number[codes]
-
-
-def _words(docs: DataFrame) -> DataFrame:
-    """``word, n``: the different words of the texts as they are counted, and how often each occurs."""
-    chunks = docs.select(F.explode(F.split(text_of(), r"[ \t\n\x0B\f\r]+")).alias("chunk")).groupBy("chunk").count()
+def corpus_counts(docs: DataFrame) -> DataFrame:
+    """``word, n``: every word of the texts, without letter case and outer punctuation, and how often it occurs."""
+    chunks = docs.select(F.explode(F.split(text_of(), WHITE_SPACE)).alias("chunk")).groupBy("chunk").count()
     word = F.trim(F.lower("chunk"), F.lit(PUNCTUATION))
     return chunks.groupBy(word.alias("word")).agg(F.sum("count").alias("n")).where("word <> ''")
 
 
-def _beginning():
-    return F.concat(F.left("word", F.lit(BEGINNING)), F.lit("*"))
-
+def context_counts(labelled: DataFrame) -> DataFrame:
+    """Per word, how often it occurs in each class and how many different words it follows there.
 
-def corpus_counts(docs: DataFrame, min_count: int) -> DataFrame:
-    """``word, n`` of every word of the corpus.
-
-    Words seen fewer than ``min_count`` times are counted together with the
-    others that begin alike, as ``beginning*``.
+    Columns ``word, seen_ordinary, seen_toxic, after_ordinary, after_toxic``; the start of a text counts as a word.
     """
-    unit = F.when(F.col("n") >= min_count, F.col("word")).otherwise(_beginning())
-    return stored(_words(docs).groupBy(unit.alias("word")).agg(F.sum("n").alias("n")), "words")
-
-
-def _vocabulary(counts: DataFrame, labelled: DataFrame) -> tuple[list[str], np.ndarray]:
-    """The entries of ``counts`` for words of the labelled texts, and their shares of all words, number 0 being the rest."""
-    words = _words(labelled)
-    wanted = words.select("word").union(words.select(_beginning())).distinct()
-    rows = sorted(tuple(r) for r in counts.join(wanted, "word", "left_semi").select("word", "n").collect())
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    return ["", *(w for w, _ in rows)], np.array([1.0, *(n for _, n in rows)]) / (1 + total)
-
-
-def _telling(counts: DataFrame, words: list[str], ratio: np.ndarray) -> ToxicityModel:
-    """A model of the words that speak for toxicity.
-
-    Frequent words that only begin like telling rare ones are in it too, so that they are not taken for those.
+    words = F.transform(F.split(F.lower(text_of()), WHITE_SPACE), lambda w: F.trim(w, F.lit(PUNCTUATION)))
+    texts = labelled.select("toxic", F.filter(words, lambda w: w != "").alias("words"))
+    pair = lambda word, i: F.struct(word.alias("word"), F.hash(F.get("words", i - 1)).alias("before"))
+    pairs = texts.select("toxic", F.inline(F.transform("words", pair))).groupBy("toxic", "word", "before").count()
+    of_class = {name: F.col("toxic") == toxic for toxic, name in enumerate(CLASSES)}
+    return pairs.groupBy("word").agg(
+        *(F.coalesce(F.sum(F.when(own, F.col("count"))), F.lit(0)).alias(f"seen_{c}") for c, own in of_class.items()),
+        *(F.count_if(own).alias(f"after_{c}") for c, own in of_class.items()),
+    )
+
+
+def class_models(counts: DataFrame, contexts: DataFrame, discount: float, explained: float) -> ToxicityModel:
+    """Both word models as one table of ratios, from ``corpus_counts`` and ``context_counts``.
+
+    Of a word's contexts in a class, those count that are left after
+    ``explained`` times the occurrences its shared probability would let
+    expect, less ``discount``. That probability is the larger of the word's
+    shares of the corpus and of the labelled texts, so it also holds in a
+    corpus that is mostly unlike the labelled texts.
     """
-    some = {words[i]: float(ratio[i]) for i in np.flatnonzero(ratio > 0)}
-    alike = counts.sparkSession.createDataFrame([(w,) for w in some if w.endswith("*")], "beginning STRING")
-    own = counts.where(~F.col("word").endswith("*")).withColumn("beginning", _beginning())
-    plain = {r["word"]: 0.0 for r in own.join(alike, "beginning", "left_semi").select("word").collect()}
-    kept = sorted((plain | some).items())
-    return ToxicityModel(["", *(w for w, _ in kept)], np.array([0.0, *(x for _, x in kept)]))
-
-
-def _context_counts(labelled: DataFrame, words: list[str]):
-    """``word, ordinary, toxic`` as pandas rows: in how many contexts each word occurs in each class."""
+    total = counts.agg(F.sum("n")).first()[0] or 1
+    contexts = stored(contexts.join(counts, "word"), "contexts")
+    sizes = contexts.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in contexts.columns if "_" in c)).first()
+    labelled = max(sizes.seen_ordinary + sizes.seen_toxic, 1)
+    shared = F.greatest(F.col("n") / total, (F.col("seen_ordinary") + F.col("seen_toxic")) / labelled)
 
-    def run(batches):
-        for step in (step for batch in batches for step in in_steps(batch, BYTES_PER_STEP)):
-            lengths, before, word = word_numbers(step.column("text"), words)
-            toxic = np.repeat(step.column("toxic").to_numpy(zero_copy_only=False).astype(np.int64), lengths)
-            some = word > 0
-            keys = np.unique(((before * len(words) + word) * 2 + toxic)[some])
-            columns = keys // 2 // len(words), keys // 2 % len(words), keys % 2
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["context", "word", "toxic"])
+    def own(c: str) -> Column:
+        expected = explained * F.lit(sizes[f"seen_{c}"]) * shared
+        unexplained = 1 - expected / F.greatest(F.col(f"seen_{c}"), F.lit(1))
+        kept = F.greatest(F.col(f"after_{c}") * unexplained - discount, F.lit(0.0))
+        return (kept / max(sizes[f"after_{c}"], 1)).alias(c)
 
-    seen = labelled.mapInArrow(run, "context BIGINT, word BIGINT, toxic BIGINT").distinct()
-    return seen.groupBy("word").agg(F.sum(1 - F.col("toxic")).alias("ordinary"), F.sum("toxic").alias("toxic")).toPandas()
+    rows = contexts.select("word", shared.alias("shared"), *map(own, CLASSES)).where("ordinary + toxic > 0").toPandas()
+    rows = rows.sort_values("word")
+    left = {c: 1 - rows[c].sum() for c in CLASSES}
+    ordinary, toxic = (np.log(rows[c] + left[c] * rows["shared"]).to_numpy(float) for c in CLASSES)
+    return ToxicityModel(["", *rows["word"]], np.array([np.log(left["toxic"] / left["ordinary"]), *(toxic - ordinary)]))
 
 
 def _fit_curve(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float]:
@@ -169,18 +136,17 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_labelled: int = 40_000,
-    min_count: int = 20,
-    discount: float = 3.0,
+    discount: float = 2.0,
+    explained: float = 2.0,
 ) -> ToxicityModel:
     """Fit the two models on ``docs`` (``doc_id, text``) and ``labels`` (``doc_id, toxic`` 0 or 1).
 
-    Shared counts cover every row of ``docs``. The class models are fitted on
-    at most ``max_labelled`` labelled documents, picked by a hash of the id
-    (which also bounds the labels sent to the tasks); every fifth of these
-    only sets the score curve. The model grows with the words of the labelled
-    documents; the counts of all others stay in a table. Rows with a null id
-    or label are left out. Without labelled texts of both classes every score
-    is 0 or, if all are toxic, 1.
+    Shared counts cover every row of ``docs`` and stay in a table. The class
+    models are fitted on at most ``max_labelled`` labelled documents, picked
+    by a hash of the id, which bounds the labels sent to the tasks and the
+    words of the model; every fifth of these only sets the score curve. Rows
+    with a null id or label are left out. Without labelled texts of both
+    classes every score is 0 or, if all are toxic, 1.
     """
     spark = docs.sparkSession
     usable = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select(F.col("doc_id"), F.col("toxic").cast("int"))
@@ -193,22 +159,8 @@ def fit_toxicity(
     labelled = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(picked), "doc_id")
     for_curve = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) == 0
 
-    counts = corpus_counts(docs, min_count)
-    words, shared = _vocabulary(counts, labelled.where(~for_curve))
-    contexts = _context_counts(labelled.where(~for_curve).select("text", "toxic"), words)
-    own = np.zeros((2, len(words)))
-    for c, name in enumerate(("ordinary", "toxic")):
-        n = np.zeros(len(words))
-        n[contexts["word"].to_numpy(np.int64)] = contexts[name]
-        own[c] = np.maximum(n - discount, 0) / max(n.sum(), 1)
-    # Both classes pass the same weight on to the shared counts, the larger of
-    # the two; otherwise every rare word would look toxic, that class being smaller.
-    left = (1 - own.sum(axis=1)).max()
-    own *= ((1 - left) / np.maximum(own.sum(axis=1), 1e-12))[:, None]
-    likelihood = np.log(own + left * shared)
-    ratio = likelihood[1] - likelihood[0]
-    ratio[0] = 0.0
-    model = _telling(counts, words, ratio)
+    counts = stored(corpus_counts(docs), "words")
+    model = class_models(counts, context_counts(labelled.where(~for_curve)), discount, explained)
     curve = labelled.where(for_curve).select("toxic", evidence_column(model).alias("x")).toPandas()
     model.slope, model.intercept = _fit_curve(curve["x"].to_numpy(), curve["toxic"].to_numpy())
     return model
