@@ -300,3 +300,58 @@ def alert_review_outcomes(alerts: DataFrame) -> DataFrame:
 def run_alert_review_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts on each job's reviewed alerts; reads its tables from ``data_dir``."""
     return alert_review_outcomes(read_table(spark, data_dir, "job_alerts"))
+
+
+def trace_alerts_to_log_lines(job_alerts: DataFrame, log_lines: DataFrame) -> DataFrame:
+    """Per alert (job and line), the log lines it came from, their hosts and the first to arrive.
+
+    The alerts are those of the table and of the lines that the stand-in rule
+    flags. Returns ``job_id, job_log_line, alert_rows, source_lines, hosts,
+    first_received, first_line_id``; an alert without source lines stays, with
+    zeros and nulls. Lines meet their alerts by digest, so that no text but
+    that of alerts is shuffled.
+    """
+    rendered = alert_line(tokenize(F.coalesce(F.col("value"), F.lit(""))))
+    flagged = stand_in_flag("value")
+    lines = distinct_lines(log_lines.select("line_id", "job_id", "host", "received_at", rendered.alias("line"), flagged.alias("flagged")))
+    arrival = F.when(F.col("received_at").isNotNull(), F.struct("received_at", "line_id"))
+    sources = lines.select(
+        "job_id", F.sha2("line", 256).alias("digest"), F.when(F.col("flagged"), F.col("line")).alias("job_log_line"),
+        F.col("flagged").cast("int").alias("alerts"), F.lit(1).alias("lines"), "host", arrival.alias("arrival"),
+    )
+    raised = job_alerts.select("job_id", F.sha2("job_log_line", 256).alias("digest"), "job_log_line", F.lit(1).alias("alerts"), F.lit(0).alias("lines"))
+    per_host = sources.unionByName(raised, allowMissingColumns=True).groupBy("job_id", "digest", "host").agg(
+        F.max("job_log_line").alias("job_log_line"), F.sum("alerts").alias("alerts"), F.sum("lines").alias("lines"), F.min("arrival").alias("arrival")
+    )
+    found = per_host.groupBy("job_id", "digest").agg(
+        F.max("job_log_line").alias("job_log_line"),
+        F.sum("alerts").alias("alert_rows"),
+        F.sum("lines").alias("source_lines"),
+        F.count("host").alias("hosts"),
+        F.min("arrival").alias("arrival"),
+    )
+    return found.where("alert_rows > 0").select(
+        "job_id", "job_log_line", "alert_rows", "source_lines", "hosts",
+        F.col("arrival.received_at").alias("first_received"), F.col("arrival.line_id").alias("first_line_id"),
+    )
+
+
+def run_trace_alerts_to_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source lines, hosts and first arrival of every alert; reads its tables from ``data_dir``."""
+    return trace_alerts_to_log_lines(read_table(spark, data_dir, "job_alerts"), read_table(spark, data_dir, "log_lines"))
+
+
+TRACE_ALERTS_TO_LOG_LINES_SQL = f"""
+WITH lines AS (
+  SELECT *, '[' || array_to_string({sql_tokens("coalesce(value, '')")}, ', ') || ']' AS line FROM ({DISTINCT_LOG_LINES_SQL})
+),
+raised AS (
+  SELECT job_id, job_log_line, count(*) AS alert_rows
+  FROM (SELECT job_id, job_log_line FROM job_alerts UNION ALL SELECT job_id, line FROM lines WHERE {FLAG_SQL})
+  GROUP BY ALL
+)
+SELECT r.job_id, r.job_log_line, any_value(alert_rows) AS alert_rows, count(l.line_id) AS source_lines,
+  count(DISTINCT l.host) AS hosts, min(l.received_at)::TIMESTAMP AS first_received, arg_min(l.line_id, (l.received_at, l.line_id)) AS first_line_id
+FROM raised r LEFT JOIN lines l ON l.job_id IS NOT DISTINCT FROM r.job_id AND l.line IS NOT DISTINCT FROM r.job_log_line
+GROUP BY r.job_id, r.job_log_line
+"""
