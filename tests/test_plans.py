@@ -28,6 +28,11 @@ def test_token_frequencies_shuffles_lines_once_then_partial_token_counts(spark):
     assert "partial_sum" in p
 
 
+def test_token_frequencies_keep_no_counts_per_line(spark):
+    p = plan(logs.run_token_frequencies(spark, data_dir("sf0.01")))
+    assert not re.search(r"keys=\[line_id#\d+L?, token", p)
+
+
 def test_top_tokens_keep_k_per_task_before_the_job_shuffle(spark):
     p = plan(logs.run_top_tokens_per_job(spark, data_dir("sf0.01")))
     assert re.search(r"WindowGroupLimit .* Partial", p)

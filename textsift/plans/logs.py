@@ -137,19 +137,19 @@ FROM ({DISTINCT_LOG_LINES_SQL})
 def token_frequencies(log_lines: DataFrame) -> DataFrame:
     """``token, occurrences, lines`` over all distinct lines.
 
-    Counting per (line, token) first needs no shuffle: the lines are already
-    partitioned by ``line_id``. Only the per-token totals cross the network,
-    combined map-side, so a token present in a third of all lines costs one
-    partial row per task.
+    Every line brings each of its tokens, and once more each distinct one, so
+    that no task keeps counts per line. Only the per-token totals cross the
+    network, combined map-side, so a token present in a third of all lines
+    costs one partial row per task.
     """
-    per_line = (
+    entry = lambda n, lines: lambda t: F.struct(t.alias("token"), F.lit(n).alias("n"), F.lit(lines).alias("line"))
+    every = F.transform("tokens", entry(1, 0))
+    once = F.transform(F.array_distinct("tokens"), entry(0, 1))
+    return (
         line_tokens(log_lines)
-        .select("line_id", F.explode("tokens").alias("token"))
-        .groupBy("line_id", "token")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return per_line.groupBy("token").agg(
-        F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("lines")
+        .select(F.inline(F.concat(every, once)))
+        .groupBy("token")
+        .agg(F.sum("n").alias("occurrences"), F.sum("line").alias("lines"))
     )
 
 
