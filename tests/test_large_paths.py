@@ -65,3 +65,25 @@ def test_near_duplicates_of_made_up_lines_with_a_word_in_all_of_them(spark):
     rows = similarity.near_duplicate_pairs(df, "id", "text", "words").collect()
     got = {(r.id_a, r.id_b): r.jaccard for r in rows}
     assert len(rows) == len(got) and got.items() <= want.items() and len(got) >= 0.9 * len(want) > 100
+
+
+def test_copies_of_a_made_up_line_are_compared_once_and_all_returned(spark):
+    line = "job 7 stage 3 finished after a retry"
+    texts = [line] * 3000 + [line + " ok", "something else entirely here"]
+    df = spark.createDataFrame([(i, t, t.split(" ")) for i, t in enumerate(texts)], "id INT, text STRING, words ARRAY<STRING>")
+    rows = similarity.near_duplicate_pairs(df, "id", "text", "words").collect()
+    assert {(r.id_a, r.id_b) for r in rows} == {(i, 3000) for i in range(3000)} and len(rows) == 3000
+
+
+def test_marks_of_made_up_sets_differ_at_most_as_the_sets_do(spark):
+    import random
+
+    rng = random.Random(9)
+    sets = [sorted(rng.sample([f"w{i}" for i in range(60)], rng.randint(1, 40))) for _ in range(80)]
+    df = spark.createDataFrame(list(enumerate(sets)), "set BIGINT, tokens ARRAY<STRING>")
+    rows = similarity._bands(df, 20, 4).collect()
+    marks = {r.set: r.marks for r in rows}
+    assert len(rows) == 20 * len(sets) and {r.set: r.size for r in rows} == {i: len(s) for i, s in enumerate(sets)}
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            assert ((marks[i] ^ marks[j]) % 2**64).bit_count() <= len(set(a) ^ set(b))
