@@ -2,7 +2,7 @@
 
 It parses labelled and raw lines, prepares Chinese text (width
 normalisation, dictionary segmentation, stop-word removal), trains and
-publishes a Word2Vec + multilayer-perceptron classifier with MLlib, scores
+publishes a word-vector + multilayer-perceptron classifier with MLlib, scores
 log lines into alert tables, and reports on corpora, logs and alerts.
 """
 
