@@ -134,6 +134,19 @@ def test_a_passage_in_many_surroundings_is_found_without_gathering_them(spark):
     assert all(r.n <= limit for r in small.groupBy("anchor").agg(F.sum(F.octet_length("context")).alias("n")).collect())
 
 
+def test_copies_of_a_passage_are_not_moved_to_be_compared(spark):
+    passage, n = made_up_text(40, 51), 64
+    texts = [made_up_text(20, 300 + i % 2) + passage + made_up_text(20, 400 + i % 2) for i in range(60)]
+    keyed = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "key STRING, text STRING")
+    contexts = repeated_spans._contexts(keyed, n, np.full(1 << (repeated_spans.FILTER_BITS - 6), -1)).cache()
+    copies = contexts.groupBy("anchor", "digest").agg(F.min(repeated_spans._row_number()).alias("number"))
+    mixed = copies.groupBy("anchor").count().where("count > 1")
+    wanted = copies.join(mixed, "anchor", "left_semi").count()
+    few = repeated_spans._one_of_each(contexts, copies).join(mixed, "anchor", "left_semi")
+    assert few.select("anchor", "digest").distinct().count() == wanted > 0
+    assert few.count() < wanted + 5 < contexts.join(mixed, "anchor", "left_semi").count()
+
+
 def test_leaks_are_found_after_words_were_replaced(spark, odd):
     item = made_up_text(40, 20)
     changed = item.split()
